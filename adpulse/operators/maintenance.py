@@ -88,6 +88,15 @@ TABLES: dict[str, TableSpec] = {s.name: s for s in [
     _spec("rejected_deliveries", "feed string, feed_date date, received_at timestamp_ntz, rule string, recorded_at timestamp_ntz"),
     _spec("load_counts", "target string, feed_date date, received_at timestamp_ntz, lines_read bigint, lines_loadable bigint, rows_written bigint, recorded_at timestamp_ntz"),
     _spec("run_log", "run_date date, status string, detail string, finished_at timestamp_ntz"),
+    _spec("platform_spend", "platform string, cost decimal(18,2), clicks bigint, updated_at timestamp_ntz, report_date date",
+          key=("report_date", "platform"), partition="report_date"),
+    _spec("site_day_totals", "website string, total_errors int, updated_at timestamp_ntz, check_date date",
+          key=("check_date", "website"), partition="check_date"),
+    _spec("site_alerts", "website string, first_alert_at timestamp_ntz, recorded_at timestamp_ntz, check_date date",
+          key=("check_date", "website"), partition="check_date"),
+    _spec("delivery_log", "feed string, feed_date date, received_at timestamp_ntz, on_time boolean, rule string, recorded_at timestamp_ntz"),
+    _spec("order_totals", "client_name string, total_spent decimal(12,2), updated_at timestamp_ntz",
+          key=("client_name",)),
 ]}
 
 
@@ -152,7 +161,6 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         self.ensure(name)
-        self.spark.catalog.refreshTable(self.table_name(name))
         return self.spark.table(self.table_name(name))
 
     # -- shaping -----------------------------------------------------------
@@ -219,6 +227,29 @@ class Warehouse:
                     self._clear_partition(name, value)
         self.spark.catalog.refreshTable(self.table_name(name))
 
+    def replace_partition(self, name: str, value, df: DataFrame, now=None) -> None:
+        """Replace one partition whole with ``df`` (which may be empty) in a single write.
+
+        A static ``INSERT OVERWRITE ... PARTITION (col = value)`` clears the
+        partition when no row is given.
+        """
+        spec = TABLES[name]
+        self.ensure(name)
+        others = [c for c in spec.column_names if c != spec.partition]
+        rows = self.conform(name, df.withColumn(spec.partition, F.lit(value)), now).select(*others)
+        view = f"_part_{name}_{uuid.uuid4().hex[:8]}"
+        rows.createOrReplaceTempView(view)
+        literal = f"DATE'{value}'"
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.table_name(name)} PARTITION "
+            f"({spec.partition} = {literal}) SELECT * FROM {view}")
+        self.spark.catalog.dropTempView(view)
+
+    def overwrite_direct(self, name: str, df: DataFrame, now=None) -> None:
+        """Replace an unpartitioned table computed from other tables (staging)."""
+        self.ensure(name)
+        self.conform(name, df, now).write.insertInto(self.table_name(name), overwrite=True)
+
     def _clear_partition(self, name: str, value) -> None:
         spec = TABLES[name]
         others = [c for c in spec.column_names if c != spec.partition]
