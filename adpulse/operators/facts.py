@@ -80,7 +80,14 @@ def last_accepted(outcomes: DataFrame, date_col: str) -> DataFrame:
 
 def fact_rows(marked: DataFrame, chosen: DataFrame, date_col: str, key_col: str,
               measures: dict, fact_date: str) -> DataFrame:
-    """Typed loadable lines of the chosen deliveries, one row per (day, key)."""
-    kept = marked.where("loadable").join(chosen, [date_col, "received_at"], "left_semi")
+    """Typed loadable lines of the chosen deliveries, one row per (day, key).
+
+    ``chosen`` holds one row per day, a size fixed by the calendar and not by
+    the data, so it is broadcast: the lines are filtered where they are read
+    instead of being shuffled by delivery, which would send a whole day (the
+    promotion day holds a tenth of all lines) to one task.
+    """
+    kept = marked.where("loadable").join(F.broadcast(chosen), [date_col, "received_at"],
+                                         "left_semi")
     return kept.select(F.col(date_col).alias(fact_date), key_col,
                        *[parse(F.col(name)).alias(name) for name, parse in measures.items()])

@@ -268,7 +268,7 @@ class Warehouse:
         self.ensure(name)
         new = self.conform(name, df, now)
         parts = new.select(spec.partition).distinct()
-        old = self.read(name).join(parts, spec.partition, "left_semi")
+        old = self.read(name).join(F.broadcast(parts), spec.partition, "left_semi")
         kept = old.join(new.select(*spec.key), list(spec.key), "left_anti")
         merged = kept.unionByName(new).select(*spec.column_names)
         with dynamic_overwrite(self.spark):

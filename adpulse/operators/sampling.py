@@ -5,7 +5,9 @@ the row key, so the sample depends only on the seed and the rows, never on
 partitioning. Rows are ordered by (score, key) and the first ``m`` of each
 group are kept. Instead of sorting a whole group in one task, rows are
 counted per (group, score bucket); whole buckets below the cut are kept and
-only the one bucket that straddles the cut is ranked.
+only the one bucket that straddles the cut is ranked. The bucket tables have
+at most ``2**BUCKET_BITS`` rows per group, whatever the group's size, and are
+broadcast.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ def exact_sample(rows: DataFrame, group_col: str, key_col: str, sizes: DataFrame
     whole = cum.where(F.col("_upto") <= F.col("m")).select(group_col, "_bucket")
     edge = cum.where((F.col("_before") < F.col("m")) & (F.col("_upto") > F.col("m"))).select(
         group_col, "_bucket", (F.col("m") - F.col("_before")).alias("_take"))
-    keep_whole = scored.join(whole, [group_col, "_bucket"], "left_semi")
-    in_edge = scored.join(edge, [group_col, "_bucket"], "inner")
+    keep_whole = scored.join(F.broadcast(whole), [group_col, "_bucket"], "left_semi")
+    in_edge = scored.join(F.broadcast(edge), [group_col, "_bucket"], "inner")
     rank = F.row_number().over(Window.partitionBy(group_col, "_bucket").orderBy("_score", key_col))
     keep_edge = in_edge.withColumn("_r", rank).where(F.col("_r") <= F.col("_take"))
     cols = rows.columns

@@ -23,9 +23,11 @@ def accepted_rows(lines: DataFrame, sequence: DataFrame, delivery_cols: list[str
     """Lines of accepted deliveries, one per (id, seq), with neighbours of the same id.
 
     Adds ``prev_seq``/``next_seq`` (the id's previous and next accepted
-    appearance) and ``prev_<attr>`` for every attribute.
+    appearance) and ``prev_<attr>`` for every attribute. The sequence has one
+    row per delivered file and is broadcast, so snapshot lines are never
+    shuffled by delivery (which would put a whole snapshot in one task).
     """
-    rows = lines.join(sequence, delivery_cols, "inner")
+    rows = lines.join(F.broadcast(sequence), delivery_cols, "inner")
     by_id = Window.partitionBy(key_col).orderBy("seq")
     cols = [F.lag("seq").over(by_id).alias("prev_seq"),
             F.lead("seq").over(by_id).alias("next_seq")]
@@ -84,7 +86,7 @@ def departures(rows: DataFrame, sequence: DataFrame, key_col: str,
                          & ~F.col("is_last"))
     nxt = sequence.select(F.col("seq").alias("_dep_seq"),
                           *[F.col(c).alias(f"dep_{c}") for c in delivery_cols])
-    return leaving.join(nxt, leaving["seq"] + 1 == nxt["_dep_seq"], "inner")
+    return leaving.join(F.broadcast(nxt), leaving["seq"] + 1 == nxt["_dep_seq"], "inner")
 
 
 def type2_history(rows: DataFrame, sequence: DataFrame, key_col: str, date_col: str,

@@ -71,7 +71,8 @@ def daily_mart_rerun(spark: SparkSession, source_dir: str,
     """
     h = FeedHistory(spark, source_dir)
     accepted = h.ad_outcomes.where("accepted").select("file_date", "received_at")
-    lines = (h.ad_marked.where("loadable").join(accepted, ["file_date", "received_at"], "left_semi")
+    lines = (h.ad_marked.where("loadable")
+             .join(F.broadcast(accepted), ["file_date", "received_at"], "left_semi")
              .select("file_date", "received_at", "campaign_id",
                      *[parse(F.col(m)).alias(m) for m, parse in AD_MEASURES.items()])
              .withColumn("run_on", F.to_date("received_at")))

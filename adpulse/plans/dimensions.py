@@ -43,7 +43,8 @@ def campaign_dimension_sync(spark: SparkSession, source_dir: str,
 def soft_deleted_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inactive clients of the final dimension and the snapshot date that deactivated them."""
     h = FeedHistory(spark, source_dir)
-    final = snap.final_state(h.client_rows, "id", CLIENT_ATTRS).where(~F.col("is_active"))
+    final = h.client_state.where(~F.col("is_active")).join(
+        snap.final_state(h.client_rows, "id", CLIENT_ATTRS).select("id", "last_seq"), "id")
     seq = h.client_sequence.select(F.col("seq").alias("last_seq"),
                                    F.col("next_date").alias("left_on"))
     return final.join(seq, "last_seq", "inner").select("id", "name", "manager", "left_on")

@@ -83,14 +83,25 @@ class FeedHistory:
         lines = self.client_lines.select(*SNAPSHOT_COLS, "id", *CLIENT_ATTRS)
         return snap.accepted_rows(lines, self.client_sequence, SNAPSHOT_COLS, "id", CLIENT_ATTRS)
 
+    @cached_property
+    def client_state(self) -> DataFrame:
+        """One row per client id ever accepted: final values, activity and first snapshot date.
+
+        Materialised once (a reliable checkpoint), because every load and mart
+        looks clients up here; it has one row per client.
+        """
+        final = snap.final_state(self.client_rows, "id", CLIENT_ATTRS)
+        seen = snap.first_seen(self.client_rows, "id", "snapshot_date")
+        return final.join(seen, "id").checkpoint(eager=True)
+
     @cached_property
     def client_dimension(self) -> DataFrame:
         """Final client dimension: id, attributes, is_active, updated_at."""
-        return snap.final_state(self.client_rows, "id", CLIENT_ATTRS).drop("last_seq")
+        return self.client_state.select("id", *CLIENT_ATTRS, "is_active", "updated_at")
 
     @cached_property
     def client_first_seen(self) -> DataFrame:
-        return snap.first_seen(self.client_rows, "id", "snapshot_date")
+        return self.client_state.select("id", "first_seen")
 
     @cached_property
     def client_intervals(self) -> DataFrame:
@@ -131,14 +142,21 @@ class FeedHistory:
             parse_ymd("start_date").alias("start_date"))
         return snap.accepted_rows(lines, self.campaign_sequence, SNAPSHOT_COLS, "id", CAMPAIGN_ATTRS)
 
+    @cached_property
+    def campaign_state(self) -> DataFrame:
+        """One row per campaign id ever accepted: final values, activity and first snapshot date."""
+        final = snap.final_state(self.campaign_rows, "id", CAMPAIGN_ATTRS)
+        seen = snap.first_seen(self.campaign_rows, "id", "snapshot_date")
+        return final.join(seen, "id").checkpoint(eager=True)
+
     @cached_property
     def campaign_dimension(self) -> DataFrame:
         """Final campaign dimension: id, attributes, is_active, updated_at."""
-        return snap.final_state(self.campaign_rows, "id", CAMPAIGN_ATTRS).drop("last_seq")
+        return self.campaign_state.select("id", *CAMPAIGN_ATTRS, "is_active", "updated_at")
 
     @cached_property
     def campaign_first_seen(self) -> DataFrame:
-        return snap.first_seen(self.campaign_rows, "id", "snapshot_date")
+        return self.campaign_state.select("id", "first_seen")
 
     @cached_property
     def campaign_intervals(self) -> DataFrame:

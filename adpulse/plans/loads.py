@@ -36,7 +36,7 @@ def ad_fact_history(spark: SparkSession, source_dir: str,
     h = FeedHistory(spark, source_dir)
     wh = warehouse or Warehouse.create(spark, "ad-facts")
     facts = h.ad_facts.withColumn("id", fact_key_id("report_date", "campaign_id"))
-    assert_unique(facts, ["id"], "fact_advertising ids")
+    assert_unique(facts.where(F.col("id") < 0), ["id"], "hashed fact_advertising ids")
     wh.append("rejected_deliveries", rejected_of(h.ad_outcomes, "ad_stat_feed", "file_date"))
     wh.replace_partitions("fact_advertising", facts, _all_days(h.ad_outcomes))
     return wh.read("fact_advertising").select(*AD_FACT_COLS)

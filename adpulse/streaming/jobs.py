@@ -144,7 +144,8 @@ def site_alert_stream_run(spark: SparkSession, stream: DataFrame, source_dir: st
         marked = fx.mark_loadable(lines, "file_date", "client_id", members)
         outcomes = fx.daily_outcomes(marked, "file_date", "client_id", fx.SITE_MEASURES)
         accepted = outcomes.where("accepted").select("file_date", "received_at")
-        applied = (marked.where("loadable").join(accepted, ["file_date", "received_at"], "left_semi")
+        applied = (marked.where("loadable")
+                   .join(F.broadcast(accepted), ["file_date", "received_at"], "left_semi")
                    .select("file_date", "received_at", "client_id",
                            fx.SITE_MEASURES["server_errors"](F.col("server_errors"))
                            .alias("server_errors")))
@@ -175,7 +176,8 @@ def site_alert_stream_run(spark: SparkSession, stream: DataFrame, source_dir: st
             rows = fx.fact_rows(marked, chosen, "file_date", "client_id", fx.SITE_MEASURES,
                                 "check_date")
             wh.replace_partitions("fact_site_health", rows, days)
-            final = per_delivery.join(chosen, ["file_date", "received_at"], "left_semi").select(
+            final = per_delivery.join(F.broadcast(chosen), ["file_date", "received_at"],
+                                      "left_semi").select(
                 F.col("file_date").alias("check_date"), "website",
                 F.col("total").cast("int").alias("total_errors"))
             wh.replace_partitions("site_day_totals", final, days)
