@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.session import new_work_dir
+from adpulse.session import new_work_dir, parquet_exists
 
 
 @dataclass(frozen=True)
@@ -155,7 +155,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({spec.ddl}) USING parquet"
             f"{part} LOCATION '{self.root}/{name}'")
-        if recover and spec.partition:
+        if recover and spec.partition and parquet_exists(self.spark, f"{self.root}/{name}"):
             self.spark.sql(f"ALTER TABLE {self.table_name(name)} RECOVER PARTITIONS")
         self._ready.add(name)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -89,25 +88,11 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/adpulse-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    """True for plain or ``file:`` paths, where the driver can list files."""
-    return path.startswith("file:") or "://" not in path
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for use with ``os`` functions."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Check a path through Hadoop's file system, so any scheme works."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet dataset (any file system scheme)."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False

@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.session import path_exists
+from adpulse.session import parquet_exists
 
 
 class DeliveryAssembler:
@@ -38,14 +38,14 @@ class DeliveryAssembler:
         return f"{self.state_dir}/pending/batch={batch_id}"
 
     def _pending(self, batch_id: int, schema) -> DataFrame:
-        if batch_id >= 0 and path_exists(self.spark, self._pending_path(batch_id)):
+        if batch_id >= 0 and parquet_exists(self.spark, self._pending_path(batch_id)):
             return self.spark.read.schema(schema).parquet(self._pending_path(batch_id))
         return self.spark.createDataFrame([], schema)
 
     def last_batch(self) -> int:
         """Highest batch id that left pending lines, or -1 before the first batch."""
         marker = f"{self.state_dir}/last_batch"
-        if not path_exists(self.spark, marker):
+        if not parquet_exists(self.spark, marker):
             return -1
         row = self.spark.read.parquet(marker).agg(F.max("batch_id")).first()
         return int(row[0]) if row and row[0] is not None else -1
