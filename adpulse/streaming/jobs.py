@@ -59,11 +59,13 @@ def _apply_daily(h: FeedHistory, wh: Warehouse, lines: DataFrame, spec, members:
 def ad_feed_stream_ingest_run(spark: SparkSession, stream: DataFrame, source_dir: str,
                               warehouse: Warehouse, checkpoint_dir: str,
                               lateness: dt.timedelta | None = None,
-                              on_outcomes=None) -> DataFrame:
+                              on_outcomes=None, end_of_stream: bool = True) -> DataFrame:
     """Ingest advertising lines as a stream into the typed fact; returns the fact.
 
     With ``lateness``, deliveries received more than that after the end of
-    their day are ignored whole and logged as too late.
+    their day are ignored whole and logged as too late. ``end_of_stream``
+    says the source is exhausted, which completes the last delivery; leave it
+    false to stop mid-stream and resume later from the checkpoint.
     """
     h = FeedHistory(spark, source_dir)
     members = h.campaign_first_seen
@@ -95,12 +97,14 @@ def ad_feed_stream_ingest_run(spark: SparkSession, stream: DataFrame, source_dir
     assembler = DeliveryAssembler(spark, f"{checkpoint_dir}/assembler", _columns(AD_STAT_FEED),
                                   consume)
     run_stream(stream, assembler.process, f"{checkpoint_dir}/offsets", "ad_feed_ingest")
-    assembler.flush()
+    if end_of_stream:
+        assembler.flush()
     return wh.read("fact_advertising").select(*AD_FACT_COLS)
 
 
 def platform_spend_stream_run(spark: SparkSession, stream: DataFrame, source_dir: str,
-                              warehouse: Warehouse, checkpoint_dir: str) -> DataFrame:
+                              warehouse: Warehouse, checkpoint_dir: str,
+                              end_of_stream: bool = True) -> DataFrame:
     """Keep per-day, per-platform cost and clicks current as advertising files stream in.
 
     After each set of applied deliveries, the touched days' totals are
@@ -121,12 +125,14 @@ def platform_spend_stream_run(spark: SparkSession, stream: DataFrame, source_dir
             F.sum("cost").alias("cost"), F.sum("clicks").alias("clicks"))
         wh.replace_partitions("platform_spend", totals, days)
 
-    ad_feed_stream_ingest_run(spark, stream, source_dir, wh, checkpoint_dir, on_outcomes=refresh)
+    ad_feed_stream_ingest_run(spark, stream, source_dir, wh, checkpoint_dir, on_outcomes=refresh,
+                              end_of_stream=end_of_stream)
     return wh.read("platform_spend").select("report_date", "platform", "cost", "clicks")
 
 
 def site_alert_stream_run(spark: SparkSession, stream: DataFrame, source_dir: str,
-                          warehouse: Warehouse, checkpoint_dir: str) -> DataFrame:
+                          warehouse: Warehouse, checkpoint_dir: str,
+                          end_of_stream: bool = True) -> DataFrame:
     """Raise website alerts as site monitoring deliveries are applied.
 
     After every applied delivery of a day, the day's website totals are
@@ -185,7 +191,8 @@ def site_alert_stream_run(spark: SparkSession, stream: DataFrame, source_dir: st
     assembler = DeliveryAssembler(spark, f"{checkpoint_dir}/assembler",
                                   _columns(SITE_CHECK_FEED), consume)
     run_stream(stream, assembler.process, f"{checkpoint_dir}/offsets", "site_alerts")
-    assembler.flush()
+    if end_of_stream:
+        assembler.flush()
     totals = wh.read("site_day_totals").where("total_errors > 0")
     alerts = wh.read("site_alerts")
     out = totals.join(alerts, [totals["check_date"] == alerts["check_date"],
@@ -194,7 +201,7 @@ def site_alert_stream_run(spark: SparkSession, stream: DataFrame, source_dir: st
 
 
 def client_feed_stream_sync_run(spark: SparkSession, stream: DataFrame, warehouse: Warehouse,
-                                checkpoint_dir: str) -> DataFrame:
+                                checkpoint_dir: str, end_of_stream: bool = True) -> DataFrame:
     """Maintain the client dimension from client snapshot deliveries read as a stream.
 
     Complete deliveries are validated and applied whole, one after another in
@@ -219,20 +226,23 @@ def client_feed_stream_sync_run(spark: SparkSession, stream: DataFrame, warehous
     assembler = DeliveryAssembler(spark, f"{checkpoint_dir}/assembler", _columns(CLIENT_FEED),
                                   consume)
     run_stream(stream, assembler.process, f"{checkpoint_dir}/offsets", "client_sync")
-    assembler.flush()
+    if end_of_stream:
+        assembler.flush()
     return wh.read("clients").select(*CLIENT_DIM_COLS)
 
 
 def late_delivery_watermark_run(spark: SparkSession, stream: DataFrame, source_dir: str,
                                 warehouse: Warehouse, checkpoint_dir: str,
-                                lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
+                                lateness: dt.timedelta = DEFAULT_LATENESS,
+                                end_of_stream: bool = True) -> DataFrame:
     """Load advertising files as a stream, ignoring deliveries that arrive too late.
 
     Returns per file date: on-time and too-late delivery counts, the arrival
     of the delivery the day finally uses and the rows the day holds.
     """
     wh = warehouse
-    ad_feed_stream_ingest_run(spark, stream, source_dir, wh, checkpoint_dir, lateness=lateness)
+    ad_feed_stream_ingest_run(spark, stream, source_dir, wh, checkpoint_dir, lateness=lateness,
+                              end_of_stream=end_of_stream)
     log = wh.read("delivery_log").where(F.col("feed") == AD_STAT_FEED.table) \
         .select("feed_date", "received_at", "on_time", "rule").distinct()
     per_day = log.groupBy(F.col("feed_date").alias("file_date")).agg(
