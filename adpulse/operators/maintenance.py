@@ -84,6 +84,8 @@ TABLES: dict[str, TableSpec] = {s.name: s for s in [
     _spec("agency_finance", "manager string, active_clients int, turnover decimal(18,2), commission decimal(18,2), updated_at timestamp_ntz, report_month date",
           key=("report_month", "manager"), partition="report_month"),
     _spec("client_spend_report", "client_name string, total_spent decimal(12,2), generated_at timestamp_ntz"),
+    _spec("raw_clients", "id bigint, name string, registration_date date", key=("id",)),
+    _spec("raw_orders", "id bigint, client_id bigint, amount decimal(10,2), order_date date", key=("id",)),
     _spec("ad_quarantine", "file_date date, received_at timestamp_ntz, date string, campaign_id string, impressions string, clicks string, cost string, conversions string, reason string"),
     _spec("rejected_deliveries", "feed string, feed_date date, received_at timestamp_ntz, rule string, recorded_at timestamp_ntz"),
     _spec("load_counts", "target string, feed_date date, received_at timestamp_ntz, lines_read bigint, lines_loadable bigint, rows_written bigint, recorded_at timestamp_ntz"),
