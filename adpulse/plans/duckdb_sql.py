@@ -195,3 +195,83 @@ SELECT report_month, manager, CAST(active_clients AS INTEGER) AS active_clients,
        CAST(CAST((2 * CAST(turnover * 100 AS HUGEINT) + 10) // 20 AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS commission
 FROM g
 """
+
+FEED_DELIVERY_LAG_SQL = """
+WITH d AS (
+  SELECT 'ad_stat_feed' AS feed, file_date, received_at, count(*) AS lines FROM ad_stat_feed GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT 'site_check_feed', file_date, received_at, count(*) FROM site_check_feed GROUP BY 1, 2, 3)
+SELECT feed, file_date, received_at,
+       CAST(row_number() OVER (PARTITION BY feed, file_date ORDER BY received_at) AS INTEGER) AS version,
+       lines, CAST(date_diff('minute', CAST(file_date AS TIMESTAMP), received_at) AS BIGINT) AS lag_minutes
+FROM d
+"""
+
+DUPLICATE_FACT_KEYS_SQL = _HISTORY + """
+SELECT file_date, received_at, campaign_id, count(*) AS copies
+FROM ad_load GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+FACT_LINE_QUARANTINE_SQL = _HISTORY + """
+SELECT f.file_date, f.received_at, f.date, f.campaign_id, f.impressions, f.clicks, f.cost, f.conversions,
+       CASE WHEN f.date IS DISTINCT FROM strftime(f.file_date, '%Y-%m-%d') THEN 'other_date'
+            ELSE 'unknown_campaign' END AS reason
+FROM ad_stat_feed f
+WHERE NOT (coalesce(f.date = strftime(f.file_date, '%Y-%m-%d'), false)
+           AND EXISTS (SELECT 1 FROM cm_dim d WHERE d.id = f.campaign_id AND d.first_seen <= f.file_date))
+"""
+
+CAMPAIGN_LIFETIME_TOTALS_SQL = _HISTORY + """
+SELECT campaign_id, min(report_date) AS first_date, max(report_date) AS last_date,
+       CAST(count(DISTINCT report_date) AS INTEGER) AS active_days,
+       CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CAST(sum(cost) AS DECIMAL(18,2)) AS cost, CAST(sum(conversions) AS BIGINT) AS conversions,
+       CASE WHEN sum(impressions) > 0
+            THEN CAST(CAST((2 * CAST(sum(clicks) AS HUGEINT) * 10000 + sum(impressions))
+                           // (2 * CAST(sum(impressions) AS HUGEINT)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) END AS ctr_pct
+FROM ad_fact GROUP BY campaign_id
+"""
+
+PLATFORM_STATS_MONTHLY_SQL = _HISTORY + """
+, r AS (
+  SELECT CAST(date_trunc('month', f.report_date) AS DATE) AS report_month, c.platform, f.clicks, f.cost,
+         f.campaign_id,
+         CASE WHEN f.impressions > 0
+              THEN (2 * CAST(f.clicks AS HUGEINT) * 100000000000 + f.impressions) // (2 * CAST(f.impressions AS HUGEINT)) END AS a,
+         CASE WHEN f.clicks > 0
+              THEN (2 * CAST(f.cost * 100 AS HUGEINT) * 100000000000 + f.clicks) // (2 * CAST(f.clicks AS HUGEINT)) END AS b
+  FROM ad_fact f JOIN cm_dim c ON f.campaign_id = c.id)
+SELECT report_month, platform,
+       CAST(CAST((2 * sum(a) + count(a) * 10000000) // (2 * count(a) * 10000000) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS avg_ctr,
+       CAST(CAST((2 * sum(b) + count(b) * 100000000000) // (2 * count(b) * 100000000000) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS avg_cpc,
+       CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(cost) AS DECIMAL(18,2)) AS cost,
+       count(DISTINCT campaign_id) AS campaigns
+FROM r GROUP BY 1, 2
+"""
+
+ZERO_CONVERSION_SPEND_SQL = _HISTORY + """
+, t AS (
+  SELECT CAST(date_trunc('month', f.report_date) AS DATE) AS report_month, f.campaign_id,
+         sum(f.cost) AS cost, sum(f.conversions) AS conv
+  FROM ad_fact f GROUP BY 1, 2)
+SELECT t.report_month, c.client_id, count(*) AS campaigns, CAST(sum(t.cost) AS DECIMAL(18,2)) AS cost
+FROM t JOIN cm_dim c ON t.campaign_id = c.id
+WHERE t.cost > 0 AND t.conv = 0 AND c.client_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SITE_MONTHLY_HEALTH_SQL = _HISTORY + """
+, r AS (
+  SELECT CAST(date_trunc('month', f.check_date) AS DATE) AS report_month, c.website, f.check_date,
+         f.load_time_ms, f.uptime_pct, f.server_errors
+  FROM st_fact f JOIN cl_dim c ON f.client_id = c.id),
+days AS (
+  SELECT report_month, website, check_date, sum(server_errors) AS e FROM r GROUP BY 1, 2, 3)
+SELECT r.report_month, r.website, count(*) AS checks,
+       CAST(CAST((2 * sum(CAST(r.uptime_pct * 100 AS HUGEINT)) + count(r.uptime_pct)) // (2 * count(r.uptime_pct)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2)) AS avg_uptime,
+       CAST((2 * sum(CAST(r.load_time_ms AS HUGEINT)) + count(r.load_time_ms)) // (2 * count(r.load_time_ms)) AS INTEGER) AS avg_load_time,
+       CAST((SELECT count(*) FROM days d WHERE d.report_month = r.report_month
+             AND d.website IS NOT DISTINCT FROM r.website AND d.e > 0) AS INTEGER) AS problem_days,
+       CAST(sum(r.server_errors) AS BIGINT) AS total_errors
+FROM r GROUP BY 1, 2
+"""

@@ -84,6 +84,29 @@ def with_clients(totals: DataFrame, campaigns: DataFrame, clients: DataFrame,
     return totals.join(cmp, "campaign_id", "inner").join(cl, "client_id", "inner")
 
 
+def client_kpi_from_joined(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Client mart groups and their conflicting months from month totals joined to clients."""
+    g = joined.groupBy("report_month", F.col("name").alias("client_name"), "industry").agg(
+        F.sum("cost").alias("spend"), F.sum("conversions").alias("conv"))
+    groups = g.select("report_month", "client_name", "industry",
+                      to_money("spend").alias("total_spend"),
+                      F.col("conv").cast("int").alias("total_conversions"),
+                      ratio_rounded("spend", "conv").alias("cpl"))
+    return groups, _kpi_conflict_months(groups)
+
+
+def agency_finance_from_joined(joined: DataFrame) -> DataFrame:
+    """Agency mart from month totals joined to clients."""
+    g = joined.groupBy("report_month", "manager").agg(
+        F.count_distinct("client_id").alias("active_clients"),
+        F.sum("cost").alias("turnover"))
+    return g.select("report_month", "manager",
+                    F.col("active_clients").cast("int").alias("active_clients"),
+                    to_money("turnover").alias("turnover"),
+                    to_money(F.col("turnover") * F.lit(COMMISSION_RATE).cast("decimal(3,2)"))
+                    .alias("commission"))
+
+
 def client_kpi(ad_facts: DataFrame, campaigns: DataFrame, clients: DataFrame) -> DataFrame:
     """Per month and client name: spend, conversions, cost per lead.
 
@@ -100,12 +123,7 @@ def client_kpi(ad_facts: DataFrame, campaigns: DataFrame, clients: DataFrame) ->
 def _kpi_groups(ad_facts, campaigns, clients) -> DataFrame:
     joined = with_clients(monthly_campaign_totals(ad_facts), campaigns, clients,
                           ["name", "industry"])
-    g = joined.groupBy("report_month", F.col("name").alias("client_name"), "industry").agg(
-        F.sum("cost").alias("spend"), F.sum("conversions").alias("conv"))
-    return g.select("report_month", "client_name", "industry",
-                    to_money("spend").alias("total_spend"),
-                    F.col("conv").cast("int").alias("total_conversions"),
-                    ratio_rounded("spend", "conv").alias("cpl"))
+    return client_kpi_from_joined(joined)[0]
 
 
 def _kpi_conflict_months(groups: DataFrame) -> DataFrame:
@@ -121,14 +139,7 @@ def client_kpi_conflicts(ad_facts, campaigns, clients) -> DataFrame:
 def agency_finance(ad_facts: DataFrame, campaigns: DataFrame, clients: DataFrame) -> DataFrame:
     """Per month and manager: clients with facts, turnover and commission."""
     joined = with_clients(monthly_campaign_totals(ad_facts), campaigns, clients, ["manager"])
-    g = joined.groupBy("report_month", "manager").agg(
-        F.count_distinct("client_id").alias("active_clients"),
-        F.sum("cost").alias("turnover"))
-    return g.select("report_month", "manager",
-                    F.col("active_clients").cast("int").alias("active_clients"),
-                    to_money("turnover").alias("turnover"),
-                    to_money(F.col("turnover") * F.lit(COMMISSION_RATE).cast("decimal(3,2)"))
-                    .alias("commission"))
+    return agency_finance_from_joined(joined)
 
 
 # -- jobs over the feeds ---------------------------------------------------------
