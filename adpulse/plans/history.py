@@ -105,7 +105,9 @@ class FeedHistory:
 
     @cached_property
     def client_intervals(self) -> DataFrame:
-        return snap.as_of_intervals(self.client_rows, "id", "snapshot_date", CLIENT_ATTRS)
+        """Client values over date ranges, for as-of lookups; materialised once."""
+        return snap.as_of_intervals(self.client_rows, "id", "snapshot_date",
+                                    CLIENT_ATTRS).checkpoint(eager=True)
 
     # -- campaigns ---------------------------------------------------------
     @cached_property
@@ -160,7 +162,9 @@ class FeedHistory:
 
     @cached_property
     def campaign_intervals(self) -> DataFrame:
-        return snap.as_of_intervals(self.campaign_rows, "id", "snapshot_date", CAMPAIGN_ATTRS)
+        """Campaign values over date ranges, for as-of lookups; materialised once."""
+        return snap.as_of_intervals(self.campaign_rows, "id", "snapshot_date",
+                                    CAMPAIGN_ATTRS).checkpoint(eager=True)
 
     # -- advertising facts -------------------------------------------------
     @cached_property

@@ -224,3 +224,25 @@ def test_delivery_checks_are_consistent(spark, base):
     rejected = {(k[1], k[2]) for k, o in outcomes.items()
                 if k[0] == "ad_stat_feed" and o["rule"] == "repeated_key"}
     assert {(r["file_date"], r["received_at"]) for r in dup} == rejected
+
+
+def test_load_time_quantiles_within_rank_tolerance(spark, base):
+    h = FeedHistory(spark, base["src"])
+    site_of = {cid: c["website"] for cid, c in base["clients"].items()}
+    groups = defaultdict(list)
+    for r in h.site_facts.collect():
+        if r["client_id"] in site_of:
+            groups[(month(r["check_date"]), site_of[r["client_id"]])].append(r["load_time_ms"])
+    got = {(r["report_month"], r["website"]): r
+           for r in approx.approx_load_time_quantiles(spark, base["src"]).collect()}
+    assert set(got) == set(groups)
+    for k, values in groups.items():
+        values.sort()
+        n = len(values)
+        r = got[k]
+        assert r["checks"] == n
+        for q, v in ((0.5, r["p50"]), (0.95, r["p95"])):
+            target = math.ceil(q * n)
+            slack = max(1, math.ceil(0.01 * n))
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(rank - target) for rank in ranks) <= slack, (k, q)
