@@ -55,7 +55,9 @@ def kmeans_fixed_point(points: DataFrame, dims: list[str], k: int, tol: float =
     pts = _cut(points.select("id", *dims))
     vec = [F.col(c) for c in dims]
     seed_order = F.xxhash64(*vec)
-    first = pts.orderBy(seed_order, "id").select(*dims).first()
+    first = pts.orderBy(seed_order, "id").select(*dims).first() if k > 0 and dims else None
+    if first is None:
+        return pts.select("id", F.lit(0).alias("segment")).where(F.lit(False)), []
     centroids = [[float(first[c]) for c in dims]]
     while len(centroids) < k:
         far = pts.withColumn("_d", _min_dist(vec, centroids)).orderBy(

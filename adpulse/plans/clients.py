@@ -40,6 +40,8 @@ def spend_mix_vectors(h: FeedHistory) -> tuple[DataFrame, list[str]]:
     ordered = sorted(p for p in platforms if p is not None) + (
         [None] if None in platforms else [])
     names = [f"p{i}" for i in range(len(ordered))]
+    if not names:
+        return per.select(F.col("client_id").alias("id")).where(F.lit(False)), names
     client_total = per.groupBy("client_id").agg(F.sum("cost").alias("total"))
     shares = per.join(client_total, "client_id").where(F.col("total") > 0)
     cols = []
@@ -55,6 +57,8 @@ def client_segments(spark: SparkSession, source_dir: str, k: int = SEGMENTS) ->
     """Five spend-mix segments of clients: a k-means fixed point over platform shares."""
     h = FeedHistory(spark, source_dir)
     vectors, dims = spend_mix_vectors(h)
+    if not dims:
+        return spark.createDataFrame([], "client_id string, segment int")
     distinct = vectors.select(*dims).distinct().limit(k).count()
     assigned, _ = kmeans_fixed_point(vectors, dims, min(k, distinct))
     return assigned.select(F.col("id").alias("client_id"), "segment")

@@ -71,8 +71,8 @@ def daily_csv_export(spark: SparkSession, source_dir: str, out_dir: str | None =
         *[F.col(c).cast("string").alias(c) for c in ("impressions", "clicks", "cost",
                                                        "conversions")])
     write_csv_by_day(text, target, "date")
-    back = read_csv_dir(spark, target)
-    return back.select("date", "campaign_id", "impressions", "clicks", "cost", "conversions")
+    return read_csv_dir(spark, target, ["date", "campaign_id", "impressions", "clicks", "cost",
+                                        "conversions"])
 
 
 def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def conversion_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     A linear model is fitted on campaign-days whose next day is known: the
     target is the next day's conversions, the features are the day's
     conversions and clicks, their trailing means and the campaign's platform
-    and type. Each campaign is then scored for the day after its last fact.
+    and type. Each campaign is then scored for the day after its last fact;
+    with no training day at all, the forecast is the trailing mean.
     """
     h = FeedHistory(spark, source_dir)
     cmp = h.campaign_dimension.select(F.col("id").alias("campaign_id"), "platform", "type")
@@ -53,9 +54,11 @@ def conversion_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
         F.row_number().over(by_campaign.orderBy(F.desc("report_date"))).alias("recency"))
     train = feats.where(F.col("next_date") == F.date_add("report_date", 1)).withColumn(
         "label", F.col("next_conv").cast("double"))
-    model = _regression_pipeline().fit(train)
     latest = feats.where("recency = 1")
-    scored = model.transform(latest)
+    if train.isEmpty():
+        scored = latest.withColumn("prediction", F.col("conv_mean"))
+    else:
+        scored = _regression_pipeline().fit(train).transform(latest)
     return scored.select("campaign_id", "platform", "type",
                          F.date_add("report_date", 1).alias("forecast_date"),
                          F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_conversions"))
@@ -79,7 +82,8 @@ def incident_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Logistic regression on website-days: recent mean load time, mean uptime,
     share of days with errors and the day's errors predict whether the next
-    day has errors.
+    day has errors. When the training days hold only one outcome, the risk
+    is that outcome's observed rate.
     """
     h = FeedHistory(spark, source_dir)
     site = marts.site_reliability(h.site_facts, h.client_dimension)
@@ -105,8 +109,12 @@ def incident_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     train = feats.where(F.col("next_date") == F.date_add("check_date", 1)).withColumn(
         "label", (F.col("next_errors") > 0).cast("double"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    model = Pipeline(stages=[vec, lr]).fit(train)
-    scored = model.transform(feats.where("recency = 1"))
+    latest = feats.where("recency = 1")
+    if train.select("label").distinct().count() < 2:
+        base_rate = train.agg(F.avg("label")).first()[0]
+        return latest.select("website", F.date_add("check_date", 1).alias("score_date"),
+                             F.lit(base_rate).cast("double").alias("risk"))
+    scored = Pipeline(stages=[vec, lr]).fit(train).transform(latest)
     return scored.select("website", F.date_add("check_date", 1).alias("score_date"),
                          _positive_probability().alias("risk"))
 
