@@ -27,7 +27,7 @@ import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.session import new_work_dir, parquet_exists
@@ -114,6 +114,16 @@ def dynamic_overwrite(spark: SparkSession):
         spark.conf.set(key, before)
 
 
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """Attach a row counter that is filled in while the rows are written."""
+    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
+def _rows(seen: Observation) -> int:
+    return int(seen.get.get("rows", 0))
+
+
 def _db_name(root: str) -> str:
     return "adpulse_" + hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
 
@@ -194,15 +204,17 @@ class Warehouse:
         self.ensure(name)
         self.conform(name, df, now).write.insertInto(self.table_name(name), overwrite=False)
 
-    def overwrite_table(self, name: str, df: DataFrame, now=None) -> None:
-        """Replace an unpartitioned table through a staged copy."""
+    def overwrite_table(self, name: str, df: DataFrame, now=None) -> int:
+        """Replace an unpartitioned table through a staged copy; returns its row count."""
         spec = TABLES[name]
         if spec.partition:
             raise ValueError(f"{name} is partitioned; replace its partitions instead")
         self.ensure(name)
         staged = f"{self.root}/_staged/{name}"
-        self.conform(name, df, now).write.mode("overwrite").parquet(staged)
+        rows, seen = _counted(self.conform(name, df, now))
+        rows.write.mode("overwrite").parquet(staged)
         self.copy_from_stage(name)
+        return _rows(seen)
 
     def copy_from_stage(self, name: str) -> None:
         """Copy a staged table over the stored one (redone safely after a failure)."""
@@ -229,7 +241,7 @@ class Warehouse:
                     self._clear_partition(name, value)
         self.spark.catalog.refreshTable(self.table_name(name))
 
-    def replace_partition(self, name: str, value, df: DataFrame, now=None) -> None:
+    def replace_partition(self, name: str, value, df: DataFrame, now=None) -> int:
         """Replace one partition whole with ``df`` (which may be empty) in a single write.
 
         A static ``INSERT OVERWRITE ... PARTITION (col = value)`` clears the
@@ -239,6 +251,7 @@ class Warehouse:
         self.ensure(name)
         others = [c for c in spec.column_names if c != spec.partition]
         rows = self.conform(name, df.withColumn(spec.partition, F.lit(value)), now).select(*others)
+        rows, seen = _counted(rows)
         view = f"_part_{name}_{uuid.uuid4().hex[:8]}"
         rows.createOrReplaceTempView(view)
         literal = f"DATE'{value}'"
@@ -246,6 +259,7 @@ class Warehouse:
             f"INSERT OVERWRITE TABLE {self.table_name(name)} PARTITION "
             f"({spec.partition} = {literal}) SELECT * FROM {view}")
         self.spark.catalog.dropTempView(view)
+        return _rows(seen)
 
     def overwrite_direct(self, name: str, df: DataFrame, now=None) -> None:
         """Replace an unpartitioned table computed from other tables (staging)."""
@@ -264,18 +278,22 @@ class Warehouse:
             f"({spec.partition} = DATE'{value}') SELECT * FROM {view}")
         self.spark.catalog.dropTempView(view)
 
-    def upsert_partitions(self, name: str, df: DataFrame, now=None) -> None:
-        """Rows replace stored rows of the same key; other stored keys of their partitions stay."""
+    def upsert_partitions(self, name: str, df: DataFrame, now=None) -> int:
+        """Rows replace stored rows of the same key; other stored keys of their partitions stay.
+
+        Returns the number of rows the touched partitions hold afterwards.
+        """
         spec = TABLES[name]
         self.ensure(name)
         new = self.conform(name, df, now)
         parts = new.select(spec.partition).distinct()
         old = self.read(name).join(F.broadcast(parts), spec.partition, "left_semi")
         kept = old.join(new.select(*spec.key), list(spec.key), "left_anti")
-        merged = kept.unionByName(new).select(*spec.column_names)
+        merged, seen = _counted(kept.unionByName(new).select(*spec.column_names))
         with dynamic_overwrite(self.spark):
             merged.write.insertInto(self.table_name(name), overwrite=True)
         self.spark.catalog.refreshTable(self.table_name(name))
+        return _rows(seen)
 
     def write_whole(self, name: str, df: DataFrame, replace: str = "replace",
                     now=None) -> DataFrame:
