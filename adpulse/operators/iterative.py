@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.session import checkpoint_root
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a pass reliably (``checkpoint``) so the next pass starts from stored data."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -275,3 +275,41 @@ SELECT r.report_month, r.website, count(*) AS checks,
        CAST(sum(r.server_errors) AS BIGINT) AS total_errors
 FROM r GROUP BY 1, 2
 """
+
+TOP_CLIENTS_BY_SPEND_SQL = _HISTORY + """
+, s AS (
+  SELECT CAST(date_trunc('month', f.report_date) AS DATE) AS report_month, c.id AS client_id,
+         any_value(c.name) AS name, sum(f.cost) AS spend
+  FROM ad_fact f JOIN cm_dim m ON f.campaign_id = m.id JOIN cl_dim c ON m.client_id = c.id
+  GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER (PARTITION BY report_month ORDER BY spend DESC) AS spend_rank FROM s)
+SELECT report_month, client_id, name, CAST(spend AS DECIMAL(18,2)) AS spend,
+       CAST(spend_rank AS INTEGER) AS spend_rank
+FROM r WHERE spend_rank <= 10
+"""
+
+CLIENT_SPEND_RUNNING_TOTAL_SQL = _HISTORY + """
+, d AS (
+  SELECT m.client_id, f.report_date, sum(f.cost) AS day_spend
+  FROM ad_fact f JOIN cm_dim m ON f.campaign_id = m.id
+  WHERE m.client_id IS NOT NULL GROUP BY 1, 2)
+SELECT client_id, report_date, CAST(day_spend AS DECIMAL(18,2)) AS day_spend,
+       CAST(sum(day_spend) OVER (PARTITION BY client_id, date_trunc('month', report_date)
+                                 ORDER BY report_date) AS DECIMAL(18,2)) AS month_to_date
+FROM d
+"""
+
+INACTIVE_MEMBER_ACTIVITY_SQL = _HISTORY + """
+, k AS (
+  SELECT CAST(date_trunc('month', f.report_date) AS DATE) AS report_month, f.campaign_id, f.cost,
+         CASE WHEN NOT m.is_active THEN 'inactive_campaign'
+              WHEN NOT c.is_active THEN 'inactive_client' END AS kind
+  FROM ad_fact f JOIN cm_dim m ON f.campaign_id = m.id LEFT JOIN cl_dim c ON m.client_id = c.id)
+SELECT report_month, kind, count(*) AS fact_rows, CAST(sum(cost) AS DECIMAL(18,2)) AS cost,
+       count(DISTINCT campaign_id) AS campaigns
+FROM k WHERE kind IS NOT NULL GROUP BY 1, 2
+"""
+
+ORPHAN_CAMPAIGNS_SQL = _HISTORY + """
+SELECT snapshot_date, received_at, id, client_id FROM cm_lines WHERE unknown_parent
+"""

@@ -17,6 +17,7 @@ from adpulse.functions.parsing import parse_ymd, too_long
 from adpulse.operators import facts as fx
 from adpulse.operators import snapshots as snap
 from adpulse.operators.deliveries import delivery_sequence, summarize_deliveries
+from adpulse.session import checkpoint_root
 from adpulse.sources.feeds import (AD_STAT_FEED, CAMPAIGN_FEED, CLIENT_FEED,
                                    SITE_CHECK_FEED, read_feed)
 
@@ -44,6 +45,7 @@ class FeedHistory:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        checkpoint_root(spark)
 
     # -- raw feeds ---------------------------------------------------------
     @cached_property
