@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.session import checkpoint_root
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from adpulse.session import stored
 
 
 def linked_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -27,15 +22,15 @@ def linked_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     def undirected(x: Column, y: Column) -> list[Column]:
         return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
-    edges = _stored(links.where(F.col(a) != F.col(b)).select(*undirected(F.col(a), F.col(b))).distinct())
+    edges = stored(links.where(F.col(a) != F.col(b)).select(*undirected(F.col(a), F.col(b))).distinct())
     joined: list[DataFrame] = []
     while not edges.isEmpty():
         turn = F.lit(len(joined))
         place = lambda c: F.struct(F.xxhash64(c, turn).alias("place"), F.col(c).alias("node"))
         both = edges.union(edges.select("b", "a"))
-        heads = _stored(both.groupBy("a").agg(F.min(place("b")).alias("near"))
+        heads = stored(both.groupBy("a").agg(F.min(place("b")).alias("near"))
                         .select(F.col("a").alias("node"), F.least("near", place("a"))["node"].alias("head")))
-        edges = _stored(
+        edges = stored(
             edges.join(heads.select(F.col("node").alias("a"), F.col("head").alias("head_a")), "a")
             .join(heads.select(F.col("node").alias("b"), F.col("head").alias("head_b")), "b")
             .where("head_a != head_b").select(*undirected(F.col("head_a"), F.col("head_b"))).distinct())
@@ -47,6 +42,6 @@ def linked_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         above = roots.select(F.col("node").alias("head"), F.col("head").alias("root"))
         roots = (joined.pop().join(above, "head", "left")
                  .select("node", F.coalesce("root", "head").alias("head")))
-    roots = _stored(roots)
+    roots = stored(roots)
     smallest = roots.groupBy("head").agg(F.min("node").alias("group_id"))
     return roots.join(smallest, "head").select("node", "group_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on. ANSI mode makes bad casts fail loudly; the
 #: session zone is UTC so ``timestamp_ntz`` values never shift; adaptive
@@ -88,6 +88,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/adpulse-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write one pass of an iterative job beside the checkpoints and read it back.
+
+    Unlike a checkpointed DataFrame, which keeps the constraints that Spark has
+    derived, the table starts afresh, so planning does not slow down from pass to pass.
+    """
+    folder = new_work_dir(df.sparkSession, "pass")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def parquet_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet dataset (any file system scheme)."""
     from pyspark.errors import AnalysisException
