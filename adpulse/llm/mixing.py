@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.expressions import row_key
-from adpulse.session import checkpoint_root
+from adpulse.session import checkpoint_root, stored
 
 SIDES = ("source", "lang", "topic")
 
@@ -34,7 +34,7 @@ def tempered(cells: DataFrame, side: str, power: float) -> DataFrame:
     """Targets that raise the share of rare values: each observed share to a power, summing to one."""
     sums = cells.groupBy(side).agg((F.sum("tokens") ** power).alias("part"))
     return sums.join(sums.agg(F.sum("part").alias("whole")).withColumn("all", F.lit(1)), F.col("all") == 1).select(
-        side, (F.col("part") / F.col("whole")).alias("target"))
+        side, F.coalesce(F.try_divide("part", "whole"), F.lit(0.0)).alias("target"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4) -> DataFrame:
@@ -42,11 +42,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
 
     ``cells`` has the columns named in ``targets`` and ``tokens``; each target table
     has its column and ``target``. Values without a target get weight zero. Targets
-    that no weights can meet exactly end at the nearest fit: rounds go on while the
-    largest change of a weight still exceeds ``tolerance`` of it. The cells stay
+    that no weights can meet at once end at a compromise: rounds go on while any
+    cell's share of the whole still changes by more than ``tolerance``. The cells stay
     distributed; one number per round reaches the driver.
     """
-    checkpoint_root(cells.sparkSession)
     fitted, moved = cells.withColumn("weight", F.col("tokens").cast("double")), True
     while moved:
         old = fitted.withColumn("_old", F.col("weight"))
@@ -57,8 +56,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
                      .select(F.col(side).alias("_side"), F.coalesce(F.try_divide("target", "_sum"), F.lit(0.0)).alias("_by")))
             old = (old.join(scale, F.col(side).eqNullSafe(F.col("_side")))
                    .withColumn("weight", F.col("weight") * F.col("_by")).drop("_side", "_by"))
-        old = old.checkpoint()
-        change = old.agg(F.max(F.abs(F.col("weight") - F.col("_old")) / F.greatest("weight", F.lit(1e-12)))).first()[0]
+        old = stored(old)
+        change = old.agg(F.max(F.abs(F.col("weight") - F.col("_old")))).first()[0]
         fitted, moved = old.drop("_old"), change is not None and change > tolerance
     return fitted
 
