@@ -13,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: An integer written as an optional minus sign and digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 #: A plain decimal: optional minus, digits, and at most two decimal places.
-DECIMAL2_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+DECIMAL2_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 #: A year-month-day date with or without zero padding.
-YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 #: A zero-padded ISO date.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -35,7 +35,7 @@ def parse_int(c) -> Column:
 def parse_decimal(c, precision: int, scale: int = 2) -> Column:
     """Decimal with at most ``scale`` places that fits ``decimal(precision, scale)``."""
     c = _col(c)
-    pattern = DECIMAL2_TEXT if scale == 2 else rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?$"
+    pattern = DECIMAL2_TEXT if scale == 2 else rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?\z"
     return F.when(c.rlike(pattern), c.try_cast(f"decimal({precision},{scale})"))
 
 

@@ -56,11 +56,10 @@ def ratio_rounded(numerator, denominator, precision: int = 18, scale: int = 2,
                   factor: int = 1) -> Column:
     """``factor * numerator / denominator`` rounded half away from zero, null on a zero denominator.
 
-    Operands are decimals or integers; Spark keeps at least six extra places
-    in the quotient before the single final cast.
+    Operands are integers or decimals of at most two places, none of them
+    negative below the line. The quotient is taken of whole numbers, so it is
+    rounded once.
     """
-    num = _col(numerator)
-    if factor != 1:
-        num = num * F.lit(factor)
-    return F.try_divide(num, F.nullif(_col(denominator), F.lit(0))).cast(
-        f"decimal({precision},{scale})")
+    whole = lambda c, by: (_col(c).cast("decimal(30,2)") * F.lit(by)).cast("decimal(38,0)")
+    units = half_away_div(whole(numerator, 100 * factor * 10 ** scale), whole(denominator, 100))
+    return (units / F.lit(10 ** scale)).cast(f"decimal({precision},{scale})")

@@ -7,9 +7,12 @@ lost executor only recomputes one pass.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.operators.components import linked_groups
 from adpulse.session import checkpoint_root
 
 
@@ -19,35 +22,21 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_passes: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has a column ``id``; ``links`` has ``id`` and ``via``, meaning the
     node belongs to the shared value ``via`` (a website or a name). All nodes
-    sharing a value are linked, but no pairs are ever emitted: each pass takes
-    the smallest label per shared value and hands it back to the nodes holding
-    that value (min-label propagation on the node/value graph). Stops when no
-    label changes. Returns ``id`` and ``group_id``.
+    sharing a value are linked, but no pairs are emitted: each is linked to the
+    first node with that value. Returns ``id`` and ``group_id``.
     """
-    labels = _cut(nodes.select("id", F.col("id").alias("label")).distinct())
-    links = links.select("id", "via").distinct()
-    for _ in range(max_passes):
-        per_value = (links.join(labels, "id").groupBy("via")
-                     .agg(F.min("label").alias("value_label")))
-        offered = (links.join(per_value, "via").groupBy("id")
-                   .agg(F.min("value_label").alias("offered")))
-        updated = (labels.join(offered, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                           (F.coalesce("offered", "label") < F.col("label")).alias("moved")))
-        updated = _cut(updated)
-        if updated.where("moved").isEmpty():
-            return updated.select("id", F.col("label").alias("group_id"))
-        labels = updated.select("id", "label")
-    raise RuntimeError("connected components did not converge")
-
-
-def kmeans_fixed_point(points: DataFrame, dims: list[str], k: int, tol: float = 1e-9,
-                       max_passes: int = 200) -> tuple[DataFrame, list[list[float]]]:
+    first = links.groupBy("via").agg(F.min("id").alias("b"))
+    groups = linked_groups(links.join(first, "via").select(F.col("id").alias("a"), "b"))
+    return (nodes.select("id").distinct().join(groups, F.col("id") == F.col("node"), "left")
+            .select("id", F.coalesce("group_id", "id").alias("group_id")))
+
+
+def kmeans_fixed_point(points: DataFrame, dims: list[str], k: int, tol: float = 1e-9) -> tuple[DataFrame, list[list[float]]]:
     """Lloyd's k-means until a fixed point; returns (id, segment) rows and the centroids.
 
     Seeds are chosen deterministically by farthest-point selection among the
@@ -65,10 +54,12 @@ def kmeans_fixed_point(points: DataFrame, dims: list[str], k: int, tol: float =
     while len(centroids) < k:
         far = pts.withColumn("_d", _min_dist(vec, centroids)).orderBy(
             F.desc("_d"), seed_order, "id").select(*dims, "_d").first()
-        if far is None or far["_d"] <= tol:
+        if far is None or far["_d"] <= 0:
             break
         centroids.append([float(far[c]) for c in dims])
-    for _ in range(max_passes):
+    seen: set[tuple] = set()
+    while (state := tuple(map(tuple, centroids))) not in seen:
+        seen.add(state)
         assigned = pts.withColumn("segment", _nearest(vec, centroids, tol))
         means = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in dims]).collect()
         new = [list(c) for c in centroids]
@@ -76,18 +67,14 @@ def kmeans_fixed_point(points: DataFrame, dims: list[str], k: int, tol: float =
         for row in means:
             new[row["segment"]] = [float(row[c]) for c in dims]
             present.add(row["segment"])
-        for j in range(len(centroids)):
-            if j not in present:
-                far = assigned.withColumn("_d", _dist(vec, centroids[j])).orderBy(
-                    F.desc("_d"), "id").select(*dims).first()
-                new[j] = [float(far[c]) for c in dims]
-        moved = max(abs(a - b) for c_old, c_new in zip(centroids, new)
-                    for a, b in zip(c_old, c_new))
+        empty = [j for j in range(len(centroids)) if j not in present]
+        if empty:
+            far = assigned.withColumn("_d", _min_dist(vec, centroids)).orderBy(
+                F.desc("_d"), "id").select(*dims).limit(len(empty)).collect()
+            for j, row in zip(empty, far):
+                new[j] = [float(row[c]) for c in dims]
         centroids = new
-        if moved <= 1e-12 and len(present) == len(centroids):
-            final = pts.select("id", _nearest(vec, centroids, tol).alias("segment"))
-            return final, centroids
-    raise RuntimeError("k-means did not reach a fixed point")
+    return pts.select("id", _nearest(vec, centroids, tol).alias("segment")), centroids
 
 
 def _dist(vec, centroid) -> F.Column:
@@ -112,7 +99,7 @@ def _nearest(vec, centroids, tol) -> F.Column:
 
 
 def iterative_trim(values: DataFrame, group_cols: list[str], value_col: str,
-                   sigmas: float = 3.0, max_passes: int = 1000) -> DataFrame:
+                   sigmas: float = 3.0) -> DataFrame:
     """Repeatedly drop values more than ``sigmas`` population deviations from their group mean.
 
     Every pass computes each group's mean and deviation over its kept values
@@ -121,10 +108,11 @@ def iterative_trim(values: DataFrame, group_cols: list[str], value_col: str,
     ``kept`` and, per group, ``rounds`` (passes that dropped something).
     """
     state = _cut(values.withColumn("kept", F.lit(True)).withColumn("dropped_in", F.lit(None).cast("int")))
-    for n in range(1, max_passes + 1):
+    for n in count(1):
         stats = (state.where("kept").groupBy(*group_cols)
                  .agg(F.avg(value_col).alias("_m"), F.stddev_pop(value_col).alias("_s")))
-        joined = state.join(stats, group_cols, "left")
+        stats = stats.withColumnsRenamed({c: f"_group_{c}" for c in group_cols})
+        joined = state.join(stats, [F.col(c).eqNullSafe(F.col(f"_group_{c}")) for c in group_cols], "left")
         out = F.col("kept") & (F.abs(F.col(value_col) - F.col("_m")) > F.lit(sigmas) * F.col("_s"))
         state = _cut(joined.select(
             *[c for c in state.columns if c not in ("kept", "dropped_in")],
@@ -133,4 +121,3 @@ def iterative_trim(values: DataFrame, group_cols: list[str], value_col: str,
              .alias("dropped_in")))
         if state.where(F.col("dropped_in") == n).isEmpty():
             return state
-    raise RuntimeError("trimming did not settle")

@@ -288,7 +288,9 @@ class Warehouse:
         new = self.conform(name, df, now)
         parts = new.select(spec.partition).distinct()
         old = self.read(name).join(F.broadcast(parts), spec.partition, "left_semi")
-        kept = old.join(new.select(*spec.key), list(spec.key), "left_anti")
+        keys = new.select(*[F.col(k).alias(f"_new_{k}") for k in spec.key])
+        same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in spec.key]  # keys may be null
+        kept = old.join(keys, same, "left_anti")
         merged, seen = _counted(kept.unionByName(new).select(*spec.column_names))
         with dynamic_overwrite(self.spark):
             merged.write.insertInto(self.table_name(name), overwrite=True)
@@ -320,8 +322,3 @@ def _ordered(visible: list[str], spec: TableSpec) -> list[str]:
     if spec.partition and spec.partition in visible:
         return [spec.partition] + [c for c in visible if c != spec.partition]
     return visible
-
-
-def safe_identifier(text: str) -> str:
-    """Reduce text to a catalog-safe identifier."""
-    return re.sub(r"[^A-Za-z0-9_]", "_", text)

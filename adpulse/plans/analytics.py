@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.rounding import half_away_div
+from adpulse.functions.rounding import half_away_div, ratio_rounded
 from adpulse.plans import marts
 from adpulse.plans.history import FeedHistory
 
@@ -52,8 +52,7 @@ def industry_kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return g.select(level.alias("rollup_level"), "report_month", "industry",
                     F.col("spend").cast("decimal(18,2)").alias("total_spend"),
                     F.col("conv").cast("long").alias("total_conversions"),
-                    F.try_divide(F.col("spend"), F.nullif(F.col("conv"), F.lit(0)))
-                    .cast("decimal(18,2)").alias("cpl"),
+                    ratio_rounded("spend", "conv").alias("cpl"),
                     F.col("clients").cast("long").alias("clients"))
 
 
@@ -137,10 +136,10 @@ def platform_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = totals.join(_campaign_attrs(h, "platform", "type"), "campaign_id", "inner")
     g = joined.groupBy("report_month", "platform", "type").agg(F.sum("cost").alias("cost"))
     month_total = F.sum("cost").over(Window.partitionBy("report_month"))
-    share = F.try_divide(F.col("cost") * F.lit(100), F.nullif(month_total, F.lit(0)))
+    share = ratio_rounded("cost", month_total, 5, 2, factor=100)
     return g.select("report_month", "platform", "type",
                     F.col("cost").cast("decimal(18,2)").alias("cost"),
-                    share.cast("decimal(5,2)").alias("share_pct"))
+                    share.alias("share_pct"))
 
 
 def zero_conversion_spend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -239,7 +238,7 @@ def client_platform_mix(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("client_id").isNotNull())
     g = joined.groupBy("client_id", "platform").agg(F.sum("cost").alias("cost"))
     client_total = F.sum("cost").over(Window.partitionBy("client_id"))
-    share = F.try_divide(F.col("cost") * F.lit(100), F.nullif(client_total, F.lit(0)))
+    share = ratio_rounded("cost", client_total, 5, 2, factor=100)
     return g.select("client_id", "platform", F.col("cost").cast("decimal(18,2)").alias("cost"),
-                    share.cast("decimal(5,2)").alias("share_pct"))
+                    share.alias("share_pct"))
 

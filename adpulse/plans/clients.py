@@ -11,8 +11,6 @@ from adpulse.plans.history import FeedHistory
 
 #: Number of spend-mix segments.
 SEGMENTS = 5
-#: Upper bound on distinct platforms a spend-mix vector may have.
-MAX_PLATFORMS = 1000
 
 
 def linked_client_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,9 +32,7 @@ def spend_mix_vectors(h: FeedHistory) -> tuple[DataFrame, list[str]]:
     cmp = h.campaign_dimension.select(F.col("id").alias("campaign_id"), "client_id", "platform")
     per = (totals.join(cmp, "campaign_id", "inner").where(F.col("client_id").isNotNull())
            .groupBy("client_id", "platform").agg(F.sum("cost").alias("cost")))
-    platforms = [r[0] for r in per.select("platform").distinct().limit(MAX_PLATFORMS + 1).collect()]
-    if len(platforms) > MAX_PLATFORMS:
-        raise ValueError("too many distinct platforms for a spend-mix vector")
+    platforms = [r[0] for r in per.select("platform").distinct().collect()]
     ordered = sorted(p for p in platforms if p is not None) + (
         [None] if None in platforms else [])
     names = [f"p{i}" for i in range(len(ordered))]
@@ -47,8 +43,8 @@ def spend_mix_vectors(h: FeedHistory) -> tuple[DataFrame, list[str]]:
     cols = []
     for name, platform in zip(names, ordered):
         match = F.col("platform").isNull() if platform is None else F.col("platform") == platform
-        cols.append(F.sum(F.when(match, F.col("cost") / F.col("total")).otherwise(F.lit(0)))
-                    .cast("double").alias(name))
+        cols.append(F.sum(F.when(match, F.col("cost").cast("double") / F.col("total").cast("double"))
+                          .otherwise(F.lit(0.0))).alias(name))
     vectors = shares.groupBy(F.col("client_id").alias("id")).agg(*cols)
     return vectors, names
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,8 +111,3 @@ def late_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
               .when(same, F.lit("same")).otherwise(F.lit("differs")))
     return cmp.select("file_date", "received_at", "report_date", "campaign_id",
                       state.alias("state"))
-
-
-def fixed_run_ts() -> dt.datetime:
-    """The run time used when a caller wants reproducible audit columns."""
-    return dt.datetime(2026, 2, 1, 0, 0, 0)

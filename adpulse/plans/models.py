@@ -114,14 +114,13 @@ def incident_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
         base_rate = train.agg(F.avg("label")).first()[0]
         return latest.select("website", F.date_add("check_date", 1).alias("score_date"),
                              F.lit(base_rate).cast("double").alias("risk"))
-    scored = Pipeline(stages=[vec, lr]).fit(train).transform(latest)
-    return scored.select("website", F.date_add("check_date", 1).alias("score_date"),
-                         _positive_probability().alias("risk"))
-
-
-def _positive_probability() -> F.Column:
-    from pyspark.ml.functions import vector_to_array
-    return vector_to_array(F.col("probability"))[1]
+    # The fitted model holds the session, which cannot be sent to tasks; its numbers can.
+    model = Pipeline(stages=[vec, lr]).fit(train).stages[-1]
+    logit = F.lit(float(model.intercept))
+    for name, weight in zip(vec.getInputCols(), model.coefficients):
+        logit = logit + F.col(name).cast("double") * F.lit(float(weight))
+    return latest.select("website", F.date_add("check_date", 1).alias("score_date"),
+                         (1 / (1 + F.exp(-logit))).alias("risk"))
 
 
 def client_spend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

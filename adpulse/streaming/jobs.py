@@ -217,7 +217,7 @@ def client_feed_stream_sync_run(spark: SparkSession, stream: DataFrame, warehous
             one = lines.where((F.col("snapshot_date") == F.lit(snapshot_date))
                               & (F.col("received_at") == F.lit(received_at)))
             wh.overwrite_direct("stg_clients", one.select(*CLIENT_FEED.text_cols))
-            outcome = daily._sync_clients(wh, dt.datetime.now().replace(microsecond=0))
+            outcome, _ = daily._sync_clients(wh, dt.datetime.now().replace(microsecond=0))
             if outcome != "ok":
                 wh.append("rejected_deliveries", spark.createDataFrame(
                     [("client_feed", snapshot_date, received_at, "rejected")],

@@ -168,3 +168,24 @@ def test_iterative_trim_matches_brute_force(spark):
         mine = [r for r in state if r["g"] == g]
         assert sorted(r["x"] for r in mine if r["kept"]) == sorted(kept)
         assert max([r["dropped_in"] or 0 for r in mine]) == rounds
+
+
+def test_long_chain_of_links_is_one_group(spark):
+    links = [(f"n{i:03d}", f"v{i + j}") for i in range(300) for j in (0, 1)]
+    got = connected_components(spark.createDataFrame([(f"n{i:03d}",) for i in range(300)] + [("x",)], "id string"),
+                               spark.createDataFrame(links, "id string, via string")).collect()
+    assert {(r["id"] == "x", r["group_id"]) for r in got} == {(False, "n000"), (True, "x")} and len(got) == 301
+
+
+def test_null_group_is_trimmed_like_others(spark):
+    values = [(g, float(i % 3)) for g in (None, "a") for i in range(40)] + [(None, 900.0), ("a", 900.0)]
+    state = iterative_trim(spark.createDataFrame(values, "g string, x double"), ["g"], "x").collect()
+    assert sorted((r["g"] is None, r["x"]) for r in state if not r["kept"]) == [(False, 900.0), (True, 900.0)]
+
+
+def test_ratio_is_rounded_once_and_numbers_end_with_the_text(spark):
+    from adpulse.functions.parsing import INTEGER_TEXT
+    from adpulse.functions.rounding import ratio_rounded
+    row = spark.sql("select 10049999.99bd a, 10000000L b, '12\\n' c, '-12' d").select(
+        ratio_rounded("a", "b").alias("r"), F.col("c").rlike(INTEGER_TEXT).alias("c"), F.col("d").rlike(INTEGER_TEXT).alias("d")).first()
+    assert (str(row["r"]), row["c"], row["d"]) == ("1.00", False, True)
