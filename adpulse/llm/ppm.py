@@ -24,7 +24,7 @@ from adpulse.session import checkpoint_root
 ORDER = 3
 #: Nodes of the trie, and words, whose share of the training data is at least one in
 #: so many go to every task; there cannot be more of them than this.
-MOST_NODES, MOST_WORDS = 1 << 21, 1 << 18
+MOST_NODES, MOST_WORDS = 1 << 21, 1 << 22
 _GRAM, _WORD = 0, 1
 
 
@@ -208,7 +208,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     scored = (docs.select("doc_id", "text")
               .mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, n_seen bigint, "
                                  "seen_score double, score double, rare array<bigint>")
-              .withColumn("row", F.expr("uuid()")).checkpoint())
+              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     words = counts.where(F.col("kind") == _WORD).select("key", "n")
     rest = (scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row")
             .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_score")))
