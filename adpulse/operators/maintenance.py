@@ -64,8 +64,8 @@ _STG = "loaded_at timestamp_ntz"
 TABLES: dict[str, TableSpec] = {s.name: s for s in [
     _spec("stg_clients", f"id string, name string, website string, industry string, manager string, {_STG}"),
     _spec("stg_campaigns", f"id string, client_id string, platform string, type string, start_date string, {_STG}"),
-    _spec("stg_ad_stats", f"date string, campaign_id string, impressions string, clicks string, cost string, conversions string, {_STG}"),
-    _spec("stg_site_checks", f"date string, client_id string, load_time_ms string, uptime_pct string, server_errors string, {_STG}"),
+    _spec("stg_ad_stats", f"date string, campaign_id string, impressions string, clicks string, cost string, conversions string, file_date date, {_STG}"),
+    _spec("stg_site_checks", f"date string, client_id string, load_time_ms string, uptime_pct string, server_errors string, file_date date, {_STG}"),
     _spec("clients", "id string, name string, website string, industry string, manager string, is_active boolean, updated_at timestamp_ntz",
           key=("id",), defaults={"is_active": True}),
     _spec("campaigns", "id string, client_id string, platform string, type string, start_date date, is_active boolean, updated_at timestamp_ntz",
@@ -169,6 +169,8 @@ class Warehouse:
             f"{part} LOCATION '{self.root}/{name}'")
         if recover and spec.partition and parquet_exists(self.spark, f"{self.root}/{name}"):
             self.spark.sql(f"ALTER TABLE {self.table_name(name)} RECOVER PARTITIONS")
+        if recover and not spec.partition and self._copy_pending(name):
+            self.copy_from_stage(name)
         self._ready.add(name)
 
     def read(self, name: str) -> DataFrame:
@@ -216,6 +218,17 @@ class Warehouse:
         self.copy_from_stage(name)
         return _rows(seen)
 
+    def _copy_pending(self, name: str) -> bool:
+        """True when a staged table is complete but the copy over the stored one was not finished."""
+        staged, stored = (self._finished_at(f"{self.root}/{part}") for part in (f"_staged/{name}", name))
+        return staged is not None and (stored is None or stored < staged)
+
+    def _finished_at(self, folder: str) -> int | None:
+        """When the last write to a folder was committed, in milliseconds; None if it was not."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return files.getFileStatus(path).getModificationTime() if files.exists(path) else None
+
     def copy_from_stage(self, name: str) -> None:
         """Copy a staged table over the stored one (redone safely after a failure)."""
         staged = self.spark.read.parquet(f"{self.root}/_staged/{name}")
@@ -232,13 +245,14 @@ class Warehouse:
         spec = TABLES[name]
         self.ensure(name)
         rows = self.conform(name, df, now)
+        seen = Observation(f"partitions_{uuid.uuid4().hex[:8]}")
+        if values:
+            rows = rows.observe(seen, F.collect_set(spec.partition).alias("written"))
         with dynamic_overwrite(self.spark):
             rows.write.insertInto(self.table_name(name), overwrite=True)
         if values:
-            written = {r[0] for r in rows.select(spec.partition).distinct().collect()}
-            for value in values:
-                if value not in written:
-                    self._clear_partition(name, value)
+            for value in set(values) - set(seen.get.get("written", [])):
+                self._clear_partition(name, value)
         self.spark.catalog.refreshTable(self.table_name(name))
 
     def replace_partition(self, name: str, value, df: DataFrame, now=None) -> int:
@@ -261,10 +275,12 @@ class Warehouse:
         self.spark.catalog.dropTempView(view)
         return _rows(seen)
 
-    def overwrite_direct(self, name: str, df: DataFrame, now=None) -> None:
-        """Replace an unpartitioned table computed from other tables (staging)."""
+    def overwrite_direct(self, name: str, df: DataFrame, now=None) -> int:
+        """Replace an unpartitioned table computed from other tables (staging); returns its row count."""
         self.ensure(name)
-        self.conform(name, df, now).write.insertInto(self.table_name(name), overwrite=True)
+        rows, seen = _counted(self.conform(name, df, now))
+        rows.write.insertInto(self.table_name(name), overwrite=True)
+        return _rows(seen)
 
     def _clear_partition(self, name: str, value) -> None:
         spec = TABLES[name]
@@ -285,7 +301,7 @@ class Warehouse:
         """
         spec = TABLES[name]
         self.ensure(name)
-        new = self.conform(name, df, now)
+        new = self.conform(name, df, now).persist()  # read for its partitions, its keys and its rows
         parts = new.select(spec.partition).distinct()
         old = self.read(name).join(F.broadcast(parts), spec.partition, "left_semi")
         keys = new.select(*[F.col(k).alias(f"_new_{k}") for k in spec.key])
@@ -294,6 +310,7 @@ class Warehouse:
         merged, seen = _counted(kept.unionByName(new).select(*spec.column_names))
         with dynamic_overwrite(self.spark):
             merged.write.insertInto(self.table_name(name), overwrite=True)
+        new.unpersist()
         self.spark.catalog.refreshTable(self.table_name(name))
         return _rows(seen)
 

@@ -67,13 +67,13 @@ def site_reliability(site_facts: DataFrame, clients: DataFrame) -> DataFrame:
         F.when(total > 0, F.lit("PROBLEM")).otherwise(F.lit("OK")).alias("status"))
 
 
-def monthly_campaign_totals(ad_facts: DataFrame) -> DataFrame:
-    """Facts reduced to one row per (report_month, campaign_id)."""
+def monthly_campaign_totals(ad_facts: DataFrame, *more: F.Column) -> DataFrame:
+    """Facts reduced to one row per (report_month, campaign_id), with ``more`` aggregates if given."""
     return (ad_facts.withColumn("report_month", F.trunc("report_date", "month"))
                     .groupBy("report_month", "campaign_id")
                     .agg(F.sum("cost").alias("cost"),
                          F.sum("conversions").alias("conversions"),
-                         F.count(F.lit(1)).alias("fact_rows")))
+                         F.count(F.lit(1)).alias("fact_rows"), *more))
 
 
 def with_clients(totals: DataFrame, campaigns: DataFrame, clients: DataFrame,
