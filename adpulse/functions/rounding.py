@@ -24,17 +24,17 @@ def to_money(c, precision: int = 18) -> Column:
 def half_away_div(numerator, denominator) -> Column:
     """Integer ``numerator / denominator`` rounded half away from zero.
 
-    Both operands hold integral values and the denominator is positive; the
-    result is ``sign(n) * floor((2|n| + d) / 2d)``, computed without any
-    inexact step: the remainder is subtracted first, so the final division is
-    exact. Null when the denominator is zero or null.
+    Both operands hold integral values; the size of the result is
+    ``floor((2|n| + |d|) / 2|d|)``, computed without any inexact step: the
+    remainder is subtracted first, so the final division is exact. Null when
+    the denominator is zero or null.
     """
     n = _col(numerator).cast("decimal(38,0)")
     d = _col(denominator).cast("decimal(38,0)")
-    x = (F.abs(n) * F.lit(2)).cast("decimal(38,0)") + d
-    m = (d * F.lit(2)).cast("decimal(38,0)")
+    x = (F.abs(n) * F.lit(2)).cast("decimal(38,0)") + F.abs(d)
+    m = (F.abs(d) * F.lit(2)).cast("decimal(38,0)")
     q = ((x - F.pmod(x, m)) / m).cast("decimal(38,0)")
-    return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
+    return F.when(d != 0, F.when((n < 0) != (d < 0), -q).otherwise(q))
 
 
 def mean_int_rounded(c) -> Column:
@@ -56,8 +56,7 @@ def ratio_rounded(numerator, denominator, precision: int = 18, scale: int = 2,
                   factor: int = 1) -> Column:
     """``factor * numerator / denominator`` rounded half away from zero, null on a zero denominator.
 
-    Operands are integers or decimals of at most two places, none of them
-    negative below the line. The quotient is taken of whole numbers, so it is
+    Operands are integers or decimals of at most two places. The quotient is taken of whole numbers, so it is
     rounded once.
     """
     whole = lambda c, by: (_col(c).cast("decimal(30,2)") * F.lit(by)).cast("decimal(38,0)")

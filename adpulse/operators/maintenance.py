@@ -255,26 +255,6 @@ class Warehouse:
                 self._clear_partition(name, value)
         self.spark.catalog.refreshTable(self.table_name(name))
 
-    def replace_partition(self, name: str, value, df: DataFrame, now=None) -> int:
-        """Replace one partition whole with ``df`` (which may be empty) in a single write.
-
-        A static ``INSERT OVERWRITE ... PARTITION (col = value)`` clears the
-        partition when no row is given.
-        """
-        spec = TABLES[name]
-        self.ensure(name)
-        others = [c for c in spec.column_names if c != spec.partition]
-        rows = self.conform(name, df.withColumn(spec.partition, F.lit(value)), now).select(*others)
-        rows, seen = _counted(rows)
-        view = f"_part_{name}_{uuid.uuid4().hex[:8]}"
-        rows.createOrReplaceTempView(view)
-        literal = f"DATE'{value}'"
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.table_name(name)} PARTITION "
-            f"({spec.partition} = {literal}) SELECT * FROM {view}")
-        self.spark.catalog.dropTempView(view)
-        return _rows(seen)
-
     def overwrite_direct(self, name: str, df: DataFrame, now=None) -> int:
         """Replace an unpartitioned table computed from other tables (staging); returns its row count."""
         self.ensure(name)

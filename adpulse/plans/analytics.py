@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.rounding import half_away_div, ratio_rounded
+from adpulse.functions.rounding import half_away_div, mean_decimal_rounded, ratio_rounded, to_money
 from adpulse.plans import marts
 from adpulse.plans.history import FeedHistory
 
@@ -242,3 +242,90 @@ def client_platform_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return g.select("client_id", "platform", F.col("cost").cast("decimal(18,2)").alias("cost"),
                     share.alias("share_pct"))
 
+
+def site_uptime_sla(spark: SparkSession, source_dir: str, target: str = "99.90") -> DataFrame:
+    """Per month and manager: website checks, and the share of them strictly below the uptime target."""
+    h = FeedHistory(spark, source_dir)
+    below = F.col("uptime_pct") < F.lit(target).cast("decimal(5,2)")
+    per_client = h.site_facts.groupBy("client_id", F.trunc("check_date", "month").alias("report_month")).agg(
+        F.count(F.lit(1)).alias("checks"), F.count_if(below).alias("below_target"))
+    managers = h.client_dimension.select(F.col("id").alias("client_id"), "manager")
+    totals = per_client.join(managers, "client_id").groupBy("report_month", "manager").agg(
+        F.sum("checks").alias("checks"), F.sum("below_target").alias("below_target"))
+    return totals.withColumn("below_pct", ratio_rounded("below_target", "checks", 5, 2, factor=100))
+
+
+def campaign_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each campaign's spend so far in the month against a straight line to its spend of the whole month."""
+    month = Window.partitionBy("campaign_id", F.trunc("report_date", "month"))
+    so_far = month.orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = FeedHistory(spark, source_dir).ad_facts.select(
+        "campaign_id", "report_date", to_money(F.sum("cost").over(so_far)).alias("month_to_date"),
+        F.sum("cost").over(month).alias("whole"))
+    due = F.col("whole").cast("decimal(28,2)") * F.day("report_date").cast("decimal(2,0)")
+    paced = days.withColumn("pace", ratio_rounded(due, F.day(F.last_day("report_date"))))
+    return paced.select("campaign_id", "report_date", "month_to_date", "pace",
+                        to_money(F.col("month_to_date") - F.col("pace")).alias("ahead"))
+
+
+def client_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and client: spend, leads and platforms beside uptime, and the money spent on problem days.
+
+    Facts are first reduced to client, day and platform, so both sides of the
+    join on client and day hold one row per pair even for the busiest client.
+    """
+    h = FeedHistory(spark, source_dir)
+    ads = h.ad_facts.join(_campaign_attrs(h, "client_id", "platform"), "campaign_id").groupBy(
+        "client_id", F.col("report_date").alias("day"), "platform").agg(
+        F.sum("cost").alias("cost"), F.sum("conversions").alias("conversions"))
+    sites = h.site_facts.select("client_id", F.col("check_date").alias("day"), "uptime_pct",
+                                (F.col("server_errors") > 0).alias("problem"))
+    month = F.trunc("day", "month").alias("report_month")
+    days = ads.groupBy("client_id", "day").agg(F.sum("cost").alias("cost"),
+                                               F.sum("conversions").alias("conversions"))
+    totals = days.join(sites, ["client_id", "day"], "full").groupBy("client_id", month).agg(
+        F.sum("cost").alias("spend"), F.sum("conversions").alias("conversions"),
+        mean_decimal_rounded("uptime_pct", 5).alias("avg_uptime"),
+        F.count_if("problem").cast("int").alias("problem_days"),
+        F.sum(F.when(F.col("problem"), F.col("cost"))).alias("problem_spend"))
+    per_platform = ads.groupBy("client_id", month, "platform").agg(to_money(F.sum("cost")).alias("spend"))
+    order = F.struct((-F.col("spend")).alias("rank"), F.col("platform").isNull().alias("unnamed"),
+                     "platform", "spend")
+    platforms = per_platform.groupBy("client_id", "report_month").agg(F.transform(
+        F.sort_array(F.collect_list(order)), lambda p: F.struct(p["platform"].alias("platform"),
+                                                                p["spend"].alias("spend"))).alias("platforms"))
+    names = h.client_dimension.select(F.col("id").alias("client_id"), F.col("name").alias("client_name"))
+    zero = F.lit(0)
+    return totals.join(platforms, ["client_id", "report_month"], "left").join(names, "client_id").select(
+        "report_month", "client_id", "client_name", to_money(F.coalesce("spend", zero)).alias("spend"),
+        F.coalesce("conversions", zero).cast("long").alias("conversions"),
+        ratio_rounded("spend", "conversions").alias("cpl"),
+        F.coalesce("platforms", F.array().cast("array<struct<platform:string,spend:decimal(18,2)>>"))
+        .alias("platforms"),
+        "avg_uptime", "problem_days", to_money(F.coalesce("problem_spend", zero)).alias("problem_spend"))
+
+
+def manager_handover_finance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly turnover by the manager who held the client on the day, beside turnover by its final manager.
+
+    Before a client was first stored, its first stored manager counts.
+    """
+    h = FeedHistory(spark, source_dir)
+    days = h.ad_facts.join(_campaign_attrs(h, "client_id"), "campaign_id").groupBy(
+        "client_id", "report_date").agg(F.sum("cost").alias("cost"))
+    final = h.client_dimension.select(F.col("id").alias("client_id"), F.col("manager").alias("final"))
+    first = h.client_rows.groupBy(F.col("id").alias("client_id")).agg(
+        F.min_by("manager", "seq").alias("first"))
+    spans = h.client_intervals.select(F.col("id").alias("held"), "valid_from", "valid_to", "manager")
+    on_day = ((F.col("client_id") == F.col("held")) & (F.col("valid_from") <= F.col("report_date"))
+              & (F.col("valid_to").isNull() | (F.col("report_date") < F.col("valid_to"))))
+    held = days.join(final, "client_id").join(first, "client_id").join(spans, on_day, "left")
+    of_day = F.when(F.col("held").isNull(), F.col("first")).otherwise(F.col("manager"))
+    none = F.lit(0).cast("decimal(28,2)")
+    credits = held.select(F.trunc("report_date", "month").alias("report_month"), F.inline(F.array(
+        F.struct(of_day.alias("manager"), F.col("cost").alias("day"), none.alias("mart")),
+        F.struct(F.col("final").alias("manager"), none.alias("day"), F.col("cost").alias("mart")))))
+    return credits.groupBy("report_month", "manager").agg(
+        to_money(F.sum("day")).alias("day_turnover"),
+        to_money(F.sum("day") * F.lit(marts.COMMISSION_RATE).cast("decimal(3,2)")).alias("day_commission"),
+        to_money(F.sum("mart")).alias("mart_turnover"))

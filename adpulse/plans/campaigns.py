@@ -11,15 +11,15 @@ from adpulse.operators.iterative import iterative_trim
 from adpulse.operators.maintenance import Warehouse
 from adpulse.operators.sampling import exact_sample
 from adpulse.plans import marts
-from adpulse.plans.checks import run_calendar
+from adpulse.plans.daily import FIRST_RUN, LAST_RUN
 from adpulse.plans.history import FeedHistory
 
 #: Fraction of the campaign dimension sampled each run date.
 SAMPLE_FRACTION_TENTHS = 8
 
 
-def exact_campaign_sample(spark: SparkSession, source_dir: str, start=None,
-                          end=None) -> DataFrame:
+def exact_campaign_sample(spark: SparkSession, source_dir: str, start=FIRST_RUN,
+                          end=LAST_RUN) -> DataFrame:
     """Exactly 80% of the campaigns known on each run date, seeded by that date.
 
     A run date's population is the campaign dimension as of that date
@@ -27,14 +27,11 @@ def exact_campaign_sample(spark: SparkSession, source_dir: str, start=None,
     on a half, so rounding mode does not matter.
     """
     h = FeedHistory(spark, source_dir)
-    bounds = run_calendar(spark, h, start, end).agg(
-        F.min("run_date").alias("lo"), F.max("run_date").alias("hi")).first()
-    first_day, last_day = bounds["lo"], bounds["hi"]
-    spans = h.campaign_first_seen.select(
+    first_day, last_day = (F.lit(day).cast("date") for day in (start, end))
+    spans = h.campaign_first_seen.where(F.col("first_seen") <= last_day).select(
         F.col("id").alias("campaign_id"),
-        F.explode(F.sequence(F.greatest(F.col("first_seen"), F.lit(first_day)), F.lit(last_day),
+        F.explode(F.sequence(F.greatest(F.col("first_seen"), first_day), last_day,
                              F.expr("INTERVAL 1 DAY"))).alias("run_date"))
-    spans = spans.where(F.col("run_date") >= F.lit(first_day))
     sizes = spans.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).select(
         "run_date", F.floor((F.col("n") * SAMPLE_FRACTION_TENTHS * 2 + 10) / 20).cast("long")
         .alias("m"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.parsing import is_blank, parse_decimal, parse_int, parse_ymd, too_long
 from adpulse.operators.maintenance import Warehouse
+from adpulse.plans.daily import FIRST_RUN, LAST_RUN
 from adpulse.plans.history import CAMPAIGN_LIMITS, CLIENT_LIMITS, FeedHistory
 
 DELIVERY_COLS = ["feed", "feed_date", "received_at"]
@@ -140,23 +141,16 @@ def type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
                     site)])
 
 
-def run_calendar(spark: SparkSession, h: FeedHistory, start=None, end=None) -> DataFrame:
-    """Every run date from the first to the last delivery date of the feeds (one row per day)."""
-    bounds = _union([
-        h.client_lines.select(F.col("snapshot_date").alias("d")),
-        h.campaign_lines.select(F.col("snapshot_date").alias("d")),
-        h.ad_lines.select(F.col("file_date").alias("d")),
-        h.site_lines.select(F.col("file_date").alias("d"))]).agg(
-            F.min("d").alias("lo"), F.max("d").alias("hi"))
-    lo = F.lit(start).cast("date") if start is not None else F.col("lo")
-    hi = F.lit(end).cast("date") if end is not None else F.col("hi")
-    return bounds.select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("run_date"))
+def run_calendar(spark: SparkSession, start=FIRST_RUN, end=LAST_RUN) -> DataFrame:
+    """Every run date of a period, one row per day."""
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    return spark.range(1).select(F.explode(F.sequence(first, last)).alias("run_date"))
 
 
-def missing_daily_files(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+def missing_daily_files(spark: SparkSession, source_dir: str, start=FIRST_RUN, end=LAST_RUN) -> DataFrame:
     """Run dates whose advertising or site file is missing, or only rejected."""
     h = FeedHistory(spark, source_dir)
-    cal = run_calendar(spark, h, start, end)
+    cal = run_calendar(spark, start, end)
     frames = []
     for feed, outcomes in (("ad_stat_feed", h.ad_outcomes), ("site_check_feed", h.site_outcomes)):
         per_day = outcomes.groupBy(F.col("file_date").alias("run_date")).agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.keys import fact_key_id
@@ -45,7 +45,7 @@ def site_fact_history(spark: SparkSession, source_dir: str,
     """Load every day's site monitoring file, keeping the last accepted delivery of each day."""
     h = FeedHistory(spark, source_dir)
     wh = warehouse or Warehouse.create(spark, "site-facts")
-    facts = h.site_facts
+    facts = h.site_facts.withColumn("id", fact_key_id("check_date", "client_id"))
     wh.append("rejected_deliveries", rejected_of(h.site_outcomes, "site_check_feed", "file_date"))
     wh.replace_partitions("fact_site_health", facts, _all_days(h.site_outcomes))
     return wh.read("fact_site_health").select(*SITE_FACT_COLS)
@@ -111,3 +111,24 @@ def late_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
               .when(same, F.lit("same")).otherwise(F.lit("differs")))
     return cmp.select("file_date", "received_at", "report_date", "campaign_id",
                       state.alias("state"))
+
+
+def restated_ad_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each later accepted delivery of a day's advertising file changed against the one before it."""
+    h = FeedHistory(spark, source_dir)
+    day = Window.partitionBy("file_date").orderBy("received_at")  # one row per delivered file
+    accepted = h.ad_outcomes.where("accepted").select(
+        "file_date", "received_at", F.lag("received_at").over(day).alias("before"),
+        F.lead("received_at").over(day).alias("after")).where("before is not null or after is not null")
+    lines = h.ad_marked.where("loadable").join(F.broadcast(accepted), ["file_date", "received_at"]).select(
+        "file_date", "received_at", "before", "after", "campaign_id",
+        F.struct(*[parse(F.col(name)).alias(name) for name, parse in AD_MEASURES.items()]).alias("new"))
+    key = ["file_date", "received_at", "campaign_id"]
+    new = lines.where("before is not null").select(*key, "new")
+    old = lines.where("after is not null").select(
+        "file_date", F.col("after").alias("received_at"), "campaign_id", F.col("new").alias("old"))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+               .otherwise("changed"))
+    return new.join(old, key, "full").where(~F.col("new").eqNullSafe(F.col("old"))).select(
+        *key, change.alias("change"), F.col("old.cost").alias("old_cost"), F.col("new.cost").alias("new_cost"),
+        F.col("old.conversions").alias("old_conversions"), F.col("new.conversions").alias("new_conversions"))
