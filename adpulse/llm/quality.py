@@ -103,8 +103,11 @@ def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
     failed = (n_words < 10) | (100 * F.col("_counts.n_repeat_words") > 20 * n_words)
     joined = rows.join(limits, F.col("lang").eqNullSafe(F.col("_for_lang"))
                        & F.col("source").eqNullSafe(F.col("_for_source")), "left")
+    # One expression over both sides: a filter on it stays above the join, where the counts are columns,
+    # while a separate test of the counts would move down and count every text again.
+    kept = F.coalesce(inside & ~failed, ~failed)
     return joined.select(*[F.col(f"`{c}`") for c in rows.columns], failed.alias("_base_failed"),
-                         (~failed & F.coalesce(inside, F.lit(True))).alias("_kept"))
+                         kept.alias("_kept"))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
