@@ -96,3 +96,28 @@ def test_reopened_warehouse_finds_stored_partitions(spark):
     daily.backfill(spark, src, wh, "2026-01-08", "2026-01-09")
     again = Warehouse.open(spark, wh.root)
     assert again.read("fact_advertising").count() == wh.read("fact_advertising").count() == 5
+
+
+def test_days_loaded_together_equal_days_loaded_one_by_one(spark):
+    # From the second day on, the name Alpha has facts under two industries.
+    tables = fx.run1_tables(client_rows=[*fx.RUN1_CLIENTS, ("C5", "Alpha", None, "EdTech", None)],
+                            campaign_rows=[*fx.RUN1_CAMPAIGNS, ("K5", "C5", None, "search", "2025-01-01")])
+    tables["ad_stat_feed"] += fx.daily("2026-01-09", "2026-01-10 05:00:00", [
+        ("2026-01-09", "K5", "100", "1", "1.00", "1"), ("2026-01-09", "K2", "10", "1", "4.00", "0")])
+    tables["site_check_feed"] += fx.daily("2026-01-09", "2026-01-10 05:30:00", [
+        ("2026-01-09", "C5", "300", "100.0", "0")])
+    src = fx.write_feeds(spark, tables)
+    together, single = (Warehouse.create(spark, label) for label in ("test-range", "test-single"))
+    daily.backfill(spark, src, together, "2026-01-08", "2026-01-09")
+    for _ in range(2):
+        daily.backfill(spark, src, single, "2026-01-08", "2026-01-09", stop_after=1)
+    assert _state(together) == _state(single)
+    assert {r["client_name"]: r["total_spend"] for r in together.read("client_kpi").collect()}["Beta"] == D("30.00")
+
+
+def test_reopening_finishes_an_interrupted_dimension_copy(spark):
+    wh = Warehouse.create(spark, "test-interrupted")
+    wh.overwrite_table("clients", spark.createDataFrame([("C1", "Alpha")], "id string, name string"))
+    newer = spark.createDataFrame([("C1", "Alpha"), ("C2", "Beta")], "id string, name string")
+    wh.conform("clients", newer).write.mode("overwrite").parquet(f"{wh.root}/_staged/clients")
+    assert Warehouse.open(spark, wh.root).read("clients").count() == 2
