@@ -245,13 +245,11 @@ class Warehouse:
         spec = TABLES[name]
         self.ensure(name)
         rows = self.conform(name, df, now)
-        seen = Observation(f"partitions_{uuid.uuid4().hex[:8]}")
-        if values:
-            rows = rows.observe(seen, F.collect_set(spec.partition).alias("written"))
         with dynamic_overwrite(self.spark):
             rows.write.insertInto(self.table_name(name), overwrite=True)
         if values:
-            for value in set(values) - set(seen.get.get("written", [])):
+            written = {r[0] for r in rows.select(spec.partition).distinct().collect()}
+            for value in set(values) - written:
                 self._clear_partition(name, value)
         self.spark.catalog.refreshTable(self.table_name(name))
 
