@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.rounding import half_away_div, mean_decimal_rounded, ratio_rounded, to_money
+from adpulse.operators.maintenance import Warehouse
 from adpulse.plans import marts
 from adpulse.plans.history import FeedHistory
 
@@ -21,9 +22,10 @@ def _campaign_attrs(h: FeedHistory, *cols: str) -> DataFrame:
     return h.campaign_dimension.select(F.col("id").alias("campaign_id"), *cols)
 
 
-def platform_stats_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def platform_stats_monthly(spark: SparkSession, source_dir: str,
+                           warehouse: Warehouse | None = None) -> DataFrame:
     """Per month and platform: row-ratio means of CTR and CPC, clicks, cost and campaigns."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     facts = h.ad_facts.withColumn("report_month", F.trunc("report_date", "month"))
     joined = facts.join(_campaign_attrs(h, "platform"), "campaign_id", "inner")
     return joined.groupBy("report_month", "platform").agg(
@@ -39,9 +41,10 @@ def _client_month_totals(h: FeedHistory, client_cols: list[str]) -> DataFrame:
     return marts.with_clients(totals, h.campaign_dimension, h.client_dimension, client_cols)
 
 
-def industry_kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def industry_kpi_rollup(spark: SparkSession, source_dir: str,
+                        warehouse: Warehouse | None = None) -> DataFrame:
     """Spend, conversions, cost per lead and clients by month and industry, with subtotals."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     joined = _client_month_totals(h, ["industry"])
     g = joined.rollup("report_month", "industry").agg(
         F.sum("cost").alias("spend"), F.sum("conversions").alias("conv"),
@@ -56,9 +59,10 @@ def industry_kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.col("clients").cast("long").alias("clients"))
 
 
-def manager_commission_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def manager_commission_totals(spark: SparkSession, source_dir: str,
+                              warehouse: Warehouse | None = None) -> DataFrame:
     """Per manager over all months: turnover, sum of monthly commissions, months and clients."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     fin = marts.agency_finance(h.ad_facts, h.campaign_dimension, h.client_dimension)
     per_mgr = fin.groupBy("manager").agg(
         F.sum("turnover").cast("decimal(18,2)").alias("turnover"),
@@ -71,9 +75,10 @@ def manager_commission_totals(spark: SparkSession, source_dir: str) -> DataFrame
                 F.col("clients").cast("long").alias("clients"))
 
 
-def top_clients_by_spend(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+def top_clients_by_spend(spark: SparkSession, source_dir: str, top: int = 10,
+                         warehouse: Warehouse | None = None) -> DataFrame:
     """The ``top`` highest-spending client ids of each month, ties at the cut included."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     per_client = (_client_month_totals(h, ["name"]).groupBy("report_month", "client_id")
                   .agg(F.sum("cost").alias("spend"), F.first("name").alias("name")))
     w = Window.partitionBy("report_month").orderBy(F.desc("spend"))
@@ -84,9 +89,10 @@ def top_clients_by_spend(spark: SparkSession, source_dir: str, top: int = 10) ->
                          F.col("spend_rank").cast("int"))
 
 
-def top_campaigns_by_cpl(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
+def top_campaigns_by_cpl(spark: SparkSession, source_dir: str, top: int = 5,
+                         warehouse: Warehouse | None = None) -> DataFrame:
     """The ``top`` campaigns with the lowest cost per lead per platform and month, ties included."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     totals = marts.monthly_campaign_totals(h.ad_facts).where(F.col("conversions") > 0)
     joined = totals.join(_campaign_attrs(h, "platform"), "campaign_id", "inner")
     exact = (F.col("cost").cast("decimal(38,18)")
@@ -101,9 +107,10 @@ def top_campaigns_by_cpl(spark: SparkSession, source_dir: str, top: int = 5) ->
                          F.col("cpl_rank").cast("int"))
 
 
-def client_spend_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_spend_running_total(spark: SparkSession, source_dir: str,
+                               warehouse: Warehouse | None = None) -> DataFrame:
     """Daily spend of each client with its month-to-date running total."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     joined = h.ad_facts.join(_campaign_attrs(h, "client_id"), "campaign_id", "inner") \
         .where(F.col("client_id").isNotNull())
     daily = joined.groupBy("client_id", "report_date").agg(F.sum("cost").alias("day_spend"))
@@ -114,9 +121,10 @@ def client_spend_running_total(spark: SparkSession, source_dir: str) -> DataFram
                         F.sum("day_spend").over(w).cast("decimal(18,2)").alias("month_to_date"))
 
 
-def campaign_lifetime_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def campaign_lifetime_totals(spark: SparkSession, source_dir: str,
+                             warehouse: Warehouse | None = None) -> DataFrame:
     """Lifetime totals of every campaign with facts, and its overall click-through rate."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     g = h.ad_facts.groupBy("campaign_id").agg(
         F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"),
         F.count_distinct("report_date").cast("int").alias("active_days"),
@@ -129,9 +137,10 @@ def campaign_lifetime_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return g.withColumn("ctr_pct", ctr.cast("decimal(10,2)"))
 
 
-def platform_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def platform_type_share(spark: SparkSession, source_dir: str,
+                        warehouse: Warehouse | None = None) -> DataFrame:
     """Share of each month's advertising cost by platform and campaign type."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     totals = marts.monthly_campaign_totals(h.ad_facts)
     joined = totals.join(_campaign_attrs(h, "platform", "type"), "campaign_id", "inner")
     g = joined.groupBy("report_month", "platform", "type").agg(F.sum("cost").alias("cost"))
@@ -142,9 +151,10 @@ def platform_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
                     share.alias("share_pct"))
 
 
-def zero_conversion_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def zero_conversion_spend(spark: SparkSession, source_dir: str,
+                          warehouse: Warehouse | None = None) -> DataFrame:
     """Per client and month: campaigns that spent money without a conversion, and their cost."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     totals = marts.monthly_campaign_totals(h.ad_facts).where(
         (F.col("cost") > 0) & (F.col("conversions") == 0))
     joined = totals.join(_campaign_attrs(h, "client_id"), "campaign_id", "inner") \
@@ -154,9 +164,10 @@ def zero_conversion_spend(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("cost").cast("decimal(18,2)").alias("cost"))
 
 
-def inactive_member_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def inactive_member_activity(spark: SparkSession, source_dir: str,
+                             warehouse: Warehouse | None = None) -> DataFrame:
     """Facts of inactive campaigns, or of active campaigns of inactive clients, per month."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     totals = marts.monthly_campaign_totals(h.ad_facts)
     cmp = h.campaign_dimension.select(F.col("id").alias("campaign_id"), "client_id",
                                       F.col("is_active").alias("campaign_active"))
@@ -176,9 +187,10 @@ def _site_mart(h: FeedHistory) -> DataFrame:
     return marts.site_reliability(h.site_facts, h.client_dimension)
 
 
-def site_incident_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+def site_incident_streaks(spark: SparkSession, source_dir: str,
+                          warehouse: Warehouse | None = None) -> DataFrame:
     """Runs of consecutive days on which a website's daily status was PROBLEM."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     problems = _site_mart(h).where(F.col("status") == "PROBLEM")
     w = Window.partitionBy("website").orderBy("check_date")
     island = F.date_sub(F.col("check_date"), F.row_number().over(w).cast("int"))
@@ -191,9 +203,10 @@ def site_incident_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
                     "total_errors")
 
 
-def site_monthly_health(spark: SparkSession, source_dir: str) -> DataFrame:
+def site_monthly_health(spark: SparkSession, source_dir: str,
+                        warehouse: Warehouse | None = None) -> DataFrame:
     """Per month and website: checks, mean uptime, mean load time, problem days and errors."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     cl = h.client_dimension.select(F.col("id").alias("client_id"), "website")
     rows = h.site_facts.join(cl, "client_id", "inner").withColumn(
         "report_month", F.trunc("check_date", "month"))
@@ -216,9 +229,10 @@ def site_monthly_health(spark: SparkSession, source_dir: str) -> DataFrame:
                     "problem_days", "total_errors")
 
 
-def platform_ctr_trailing_week(spark: SparkSession, source_dir: str) -> DataFrame:
+def platform_ctr_trailing_week(spark: SparkSession, source_dir: str,
+                               warehouse: Warehouse | None = None) -> DataFrame:
     """Seven-day trailing mean of each platform's daily click-through rate."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     daily = marts.platform_stats(h.ad_facts, h.campaign_dimension)
     day_no = F.datediff("report_date", F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("platform").orderBy(day_no).rangeBetween(-6, 0)
@@ -230,9 +244,10 @@ def platform_ctr_trailing_week(spark: SparkSession, source_dir: str) -> DataFram
                         n.cast("int").alias("days_used"))
 
 
-def client_platform_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_platform_mix(spark: SparkSession, source_dir: str,
+                        warehouse: Warehouse | None = None) -> DataFrame:
     """Each client's whole-period spend split by platform, with shares."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     totals = marts.monthly_campaign_totals(h.ad_facts)
     joined = totals.join(_campaign_attrs(h, "client_id", "platform"), "campaign_id", "inner") \
         .where(F.col("client_id").isNotNull())
@@ -243,9 +258,10 @@ def client_platform_mix(spark: SparkSession, source_dir: str) -> DataFrame:
                     share.alias("share_pct"))
 
 
-def site_uptime_sla(spark: SparkSession, source_dir: str, target: str = "99.90") -> DataFrame:
+def site_uptime_sla(spark: SparkSession, source_dir: str, target: str = "99.90",
+                    warehouse: Warehouse | None = None) -> DataFrame:
     """Per month and manager: website checks, and the share of them strictly below the uptime target."""
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     below = F.col("uptime_pct") < F.lit(target).cast("decimal(5,2)")
     per_client = h.site_facts.groupBy("client_id", F.trunc("check_date", "month").alias("report_month")).agg(
         F.count(F.lit(1)).alias("checks"), F.count_if(below).alias("below_target"))
@@ -255,11 +271,12 @@ def site_uptime_sla(spark: SparkSession, source_dir: str, target: str = "99.90")
     return totals.withColumn("below_pct", ratio_rounded("below_target", "checks", 5, 2, factor=100))
 
 
-def campaign_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
+def campaign_pacing(spark: SparkSession, source_dir: str,
+                    warehouse: Warehouse | None = None) -> DataFrame:
     """Each campaign's spend so far in the month against a straight line to its spend of the whole month."""
     month = Window.partitionBy("campaign_id", F.trunc("report_date", "month"))
     so_far = month.orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = FeedHistory(spark, source_dir).ad_facts.select(
+    days = FeedHistory(spark, source_dir, warehouse).ad_facts.select(
         "campaign_id", "report_date", to_money(F.sum("cost").over(so_far)).alias("month_to_date"),
         F.sum("cost").over(month).alias("whole"))
     due = F.col("whole").cast("decimal(28,2)") * F.day("report_date").cast("decimal(2,0)")
@@ -268,13 +285,14 @@ def campaign_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
                         to_money(F.col("month_to_date") - F.col("pace")).alias("ahead"))
 
 
-def client_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_monthly_report(spark: SparkSession, source_dir: str,
+                          warehouse: Warehouse | None = None) -> DataFrame:
     """Per month and client: spend, leads and platforms beside uptime, and the money spent on problem days.
 
     Facts are first reduced to client, day and platform, so both sides of the
     join on client and day hold one row per pair even for the busiest client.
     """
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     ads = h.ad_facts.join(_campaign_attrs(h, "client_id", "platform"), "campaign_id").groupBy(
         "client_id", F.col("report_date").alias("day"), "platform").agg(
         F.sum("cost").alias("cost"), F.sum("conversions").alias("conversions"))
@@ -305,12 +323,13 @@ def client_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
         "avg_uptime", "problem_days", to_money(F.coalesce("problem_spend", zero)).alias("problem_spend"))
 
 
-def manager_handover_finance(spark: SparkSession, source_dir: str) -> DataFrame:
+def manager_handover_finance(spark: SparkSession, source_dir: str,
+                             warehouse: Warehouse | None = None) -> DataFrame:
     """Monthly turnover by the manager who held the client on the day, beside turnover by its final manager.
 
     Before a client was first stored, its first stored manager counts.
     """
-    h = FeedHistory(spark, source_dir)
+    h = FeedHistory(spark, source_dir, warehouse)
     days = h.ad_facts.join(_campaign_attrs(h, "client_id"), "campaign_id").groupBy(
         "client_id", "report_date").agg(F.sum("cost").alias("cost"))
     final = h.client_dimension.select(F.col("id").alias("client_id"), F.col("manager").alias("final"))

@@ -3,7 +3,9 @@
 ``FeedHistory`` gathers, for one folder of input tables, the validated
 deliveries of each feed, the replayed client and campaign dimensions and the
 typed daily facts. Each attribute is a lazy DataFrame plan built once per
-object; jobs combine them and Catalyst prunes what a job does not use.
+object; jobs combine them and Catalyst prunes what a job does not use. Given a
+loaded warehouse, the dimensions and facts are its stored tables instead, and a
+report reads only the days and columns it needs.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from adpulse.functions.parsing import parse_ymd, too_long
 from adpulse.operators import facts as fx
 from adpulse.operators import snapshots as snap
 from adpulse.operators.deliveries import delivery_sequence, summarize_deliveries
+from adpulse.operators.maintenance import Warehouse
 from adpulse.session import checkpoint_root
 from adpulse.sources.feeds import (AD_STAT_FEED, CAMPAIGN_FEED, CLIENT_FEED,
                                    SITE_CHECK_FEED, read_feed)
@@ -42,9 +45,10 @@ def _any(flags):
 class FeedHistory:
     """Deliveries, dimensions and facts derived from one folder of feed tables."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.warehouse = warehouse
         checkpoint_root(spark)
 
     # -- raw feeds ---------------------------------------------------------
@@ -99,6 +103,8 @@ class FeedHistory:
     @cached_property
     def client_dimension(self) -> DataFrame:
         """Final client dimension: id, attributes, is_active, updated_at."""
+        if self.warehouse is not None:
+            return self.warehouse.read("clients").select("id", *CLIENT_ATTRS, "is_active", "updated_at")
         return self.client_state.select("id", *CLIENT_ATTRS, "is_active", "updated_at")
 
     @cached_property
@@ -156,6 +162,8 @@ class FeedHistory:
     @cached_property
     def campaign_dimension(self) -> DataFrame:
         """Final campaign dimension: id, attributes, is_active, updated_at."""
+        if self.warehouse is not None:
+            return self.warehouse.read("campaigns").select("id", *CAMPAIGN_ATTRS, "is_active", "updated_at")
         return self.campaign_state.select("id", *CAMPAIGN_ATTRS, "is_active", "updated_at")
 
     @cached_property
@@ -184,6 +192,8 @@ class FeedHistory:
     @cached_property
     def ad_facts(self) -> DataFrame:
         """Typed advertising fact: report_date, campaign_id, impressions, clicks, cost, conversions."""
+        if self.warehouse is not None:
+            return self.warehouse.read("fact_advertising").select("report_date", "campaign_id", *fx.AD_MEASURES)
         return fx.fact_rows(self.ad_marked, self.ad_chosen, "file_date", "campaign_id",
                             fx.AD_MEASURES, "report_date")
 
@@ -203,5 +213,7 @@ class FeedHistory:
     @cached_property
     def site_facts(self) -> DataFrame:
         """Typed site health fact: check_date, client_id, load_time_ms, uptime_pct, server_errors."""
+        if self.warehouse is not None:
+            return self.warehouse.read("fact_site_health").select("check_date", "client_id", *fx.SITE_MEASURES)
         return fx.fact_rows(self.site_marked, self.site_chosen, "file_date", "client_id",
                             fx.SITE_MEASURES, "check_date")

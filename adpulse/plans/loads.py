@@ -13,6 +13,7 @@ from adpulse.operators.quality import assert_unique
 from adpulse.plans import marts
 from adpulse.plans.dimensions import rejected_of
 from adpulse.plans.history import FeedHistory
+from adpulse.session import new_work_dir, stored
 from adpulse.sources.csv_io import read_csv_dir, write_csv_by_day
 
 AD_FACT_COLS = ["report_date", "campaign_id", "impressions", "clicks", "cost", "conversions"]
@@ -60,7 +61,6 @@ def fact_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_csv_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each fact day as a dated CSV output with a header, then read every output back."""
-    from adpulse.session import new_work_dir
     h = FeedHistory(spark, source_dir)
     target = out_dir or new_work_dir(spark, "csv-export")
     text = h.ad_facts.select(
@@ -76,13 +76,14 @@ def daily_csv_export(spark: SparkSession, source_dir: str, out_dir: str | None =
 def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cost totals of the fact, the joined fact and both monthly marts, side by side."""
     h = FeedHistory(spark, source_dir)
-    totals = marts.monthly_campaign_totals(h.ad_facts)
+    facts = stored(h.ad_facts)  # read for each of the four sums
+    totals = marts.monthly_campaign_totals(facts)
     fact_cost = totals.groupBy("report_month").agg(F.sum("cost").alias("fact_cost"))
     joined = marts.with_clients(totals, h.campaign_dimension, h.client_dimension, [])
     joined_cost = joined.groupBy("report_month").agg(F.sum("cost").alias("joined_cost"))
-    kpi = marts.client_kpi(h.ad_facts, h.campaign_dimension, h.client_dimension) \
+    kpi = marts.client_kpi(facts, h.campaign_dimension, h.client_dimension) \
         .groupBy("report_month").agg(F.sum("total_spend").alias("kpi_spend"))
-    fin = marts.agency_finance(h.ad_facts, h.campaign_dimension, h.client_dimension) \
+    fin = marts.agency_finance(facts, h.campaign_dimension, h.client_dimension) \
         .groupBy("report_month").agg(F.sum("turnover").alias("finance_turnover"))
     out = (fact_cost.join(joined_cost, "report_month", "left")
            .join(kpi, "report_month", "left").join(fin, "report_month", "left"))

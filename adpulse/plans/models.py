@@ -104,23 +104,68 @@ def incident_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lead("total_errors").over(by_site).alias("next_errors"),
         F.lead("check_date").over(by_site).alias("next_date"),
         F.row_number().over(by_site.orderBy(F.desc("check_date"))).alias("recency"))
-    vec = VectorAssembler(inputCols=["load_mean", "uptime_mean", "error_share", "total_errors"],
-                          outputCol="features", handleInvalid="keep")
     train = feats.where(F.col("next_date") == F.date_add("check_date", 1)).withColumn(
         "label", (F.col("next_errors") > 0).cast("double"))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    latest = feats.where("recency = 1")
+    risk = _probability(train, ["load_mean", "uptime_mean", "error_share", "total_errors"])
+    return feats.where("recency = 1").select(
+        "website", F.date_add("check_date", 1).alias("score_date"), risk.alias("risk"))
+
+
+def _probability(train: DataFrame, features: list[str]) -> F.Column:
+    """Chance that ``label`` is 1 given the features, by logistic regression.
+
+    When the training rows hold only one outcome, it is that outcome's observed
+    rate; without any rows it is null.
+    """
     if train.select("label").distinct().count() < 2:
-        base_rate = train.agg(F.avg("label")).first()[0]
-        return latest.select("website", F.date_add("check_date", 1).alias("score_date"),
-                             F.lit(base_rate).cast("double").alias("risk"))
+        return F.lit(train.agg(F.avg("label")).first()[0]).cast("double")
+    vec = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
     # The fitted model holds the session, which cannot be sent to tasks; its numbers can.
     model = Pipeline(stages=[vec, lr]).fit(train).stages[-1]
     logit = F.lit(float(model.intercept))
-    for name, weight in zip(vec.getInputCols(), model.coefficients):
+    for name, weight in zip(features, model.coefficients):
         logit = logit + F.col(name).cast("double") * F.lit(float(weight))
-    return latest.select("website", F.date_add("check_date", 1).alias("score_date"),
-                         (1 / (1 + F.exp(-logit))).alias("risk"))
+    return 1 / (1 + F.exp(-logit))
+
+
+def client_churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each active client's risk of being missing from the next client snapshot.
+
+    Every accepted snapshot but the last shows who was gone from the next one.
+    Learned from are the snapshots a client was listed in so far, its earlier
+    departures, and its advertising results and site health until the next
+    snapshot. A client without facts in that time counts as one without spend,
+    conversions, errors or downtime.
+    """
+    h = FeedHistory(spark, source_dir)
+    so_far = Window.partitionBy("id").orderBy("seq")
+    gone = F.col("next_seq").isNull() | (F.col("next_seq") != F.col("seq") + 1)
+    away = F.col("prev_seq").isNotNull() & (F.col("prev_seq") != F.col("seq") - 1)
+    listed = h.client_rows.select(
+        "id", "name", "manager", "snapshot_date", "seq", "is_last", gone.cast("double").alias("label"),
+        F.row_number().over(so_far).alias("snapshots"), F.sum(away.cast("int")).over(so_far).alias("departures"))
+    # One entry per delivered snapshot: a day belongs to the last one dated on or before it.
+    starts = [F.struct(F.lit(r["snapshot_date"]).alias("day"), F.lit(r["seq"]).alias("seq"))
+              for r in h.client_sequence.select("snapshot_date", "seq").collect()]
+    if not starts:
+        return listed.select("id", "name", "manager", "snapshot_date", F.lit(None).cast("double").alias("risk"))
+    current = lambda day: F.array_max(F.transform(
+        F.filter(F.array(*starts), lambda s: s["day"] <= F.col(day)), lambda s: s["seq"])).alias("seq")
+    owner = h.campaign_dimension.select(F.col("id").alias("campaign_id"), F.col("client_id").alias("id"))
+    results = (h.ad_facts.groupBy("campaign_id", current("report_date"))
+               .agg(F.sum("cost").alias("cost"), F.sum("conversions").alias("conversions"))
+               .join(owner, "campaign_id").groupBy("id", "seq")
+               .agg(F.log1p(F.sum("cost").cast("double")).alias("spend"),
+                    F.log1p(F.sum("conversions").cast("double")).alias("results")))
+    health = h.site_facts.groupBy(F.col("client_id").alias("id"), current("check_date")).agg(
+        F.log1p(F.sum("server_errors").cast("double")).alias("errors"),
+        (100 - F.avg(F.col("uptime_pct").cast("double"))).alias("downtime"))
+    activity = ["spend", "results", "errors", "downtime"]
+    rows = (listed.join(results, ["id", "seq"], "left").join(health, ["id", "seq"], "left")
+            .fillna(0.0, activity).checkpoint())
+    risk = _probability(rows.where(~F.col("is_last")), ["snapshots", "departures", *activity])
+    return rows.where("is_last").select("id", "name", "manager", "snapshot_date", risk.alias("risk"))
 
 
 def client_spend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

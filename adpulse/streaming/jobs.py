@@ -40,19 +40,19 @@ def _apply_daily(h: FeedHistory, wh: Warehouse, lines: DataFrame, spec, members:
 
     Returns the per-delivery outcomes of this set of deliveries.
     """
-    marked = fx.mark_loadable(lines, "file_date", key, members)
+    marked = fx.mark_loadable(lines, "file_date", key, members).persist()
     outcomes = fx.daily_outcomes(marked, "file_date", key, measures).cache()
     chosen = fx.last_accepted(outcomes, "file_date")
     days = [r[0] for r in chosen.select("file_date").collect()]
     if days:
-        rows = fx.fact_rows(marked, chosen, "file_date", key, measures, fact_date)
-        if fact_table == "fact_advertising":
-            rows = rows.withColumn("id", fact_key_id(fact_date, key))
+        rows = (fx.fact_rows(marked, chosen, "file_date", key, measures, fact_date)
+                .withColumn("id", fact_key_id(fact_date, key)))
         wh.replace_partitions(fact_table, rows, days)
     rejected = outcomes.where(~F.col("accepted")).select(
         F.lit(spec.table).alias("feed"), F.col("file_date").alias("feed_date"),
         "received_at", "rule")
     wh.append("rejected_deliveries", rejected)
+    marked.unpersist()
     return outcomes
 
 
@@ -147,8 +147,8 @@ def site_alert_stream_run(spark: SparkSession, stream: DataFrame, source_dir: st
     members = h.client_first_seen
 
     def consume(lines: DataFrame) -> None:
-        marked = fx.mark_loadable(lines, "file_date", "client_id", members)
-        outcomes = fx.daily_outcomes(marked, "file_date", "client_id", fx.SITE_MEASURES)
+        marked = fx.mark_loadable(lines, "file_date", "client_id", members).persist()
+        outcomes = fx.daily_outcomes(marked, "file_date", "client_id", fx.SITE_MEASURES).persist()
         accepted = outcomes.where("accepted").select("file_date", "received_at")
         applied = (marked.where("loadable")
                    .join(F.broadcast(accepted), ["file_date", "received_at"], "left_semi")
@@ -158,7 +158,7 @@ def site_alert_stream_run(spark: SparkSession, stream: DataFrame, source_dir: st
         with_site = snap.lookup_as_of(applied, "client_id", "file_date", h.client_intervals,
                                       "id", ["website"])
         per_delivery = with_site.groupBy("file_date", "received_at", "website").agg(
-            F.sum("server_errors").alias("total"))
+            F.sum("server_errors").alias("total")).persist()
         candidates = (per_delivery.where("total > 0").groupBy("file_date", "website")
                       .agg(F.min("received_at").alias("first_alert_at"))
                       .withColumnRenamed("file_date", "check_date"))
@@ -179,14 +179,16 @@ def site_alert_stream_run(spark: SparkSession, stream: DataFrame, source_dir: st
         chosen = fx.last_accepted(outcomes, "file_date")
         days = [r[0] for r in chosen.collect()]
         if days:
-            rows = fx.fact_rows(marked, chosen, "file_date", "client_id", fx.SITE_MEASURES,
-                                "check_date")
+            rows = (fx.fact_rows(marked, chosen, "file_date", "client_id", fx.SITE_MEASURES,
+                                 "check_date").withColumn("id", fact_key_id("check_date", "client_id")))
             wh.replace_partitions("fact_site_health", rows, days)
             final = per_delivery.join(F.broadcast(chosen), ["file_date", "received_at"],
                                       "left_semi").select(
                 F.col("file_date").alias("check_date"), "website",
                 F.col("total").cast("int").alias("total_errors"))
             wh.replace_partitions("site_day_totals", final, days)
+        for used in (per_delivery, outcomes, marked):
+            used.unpersist()
 
     assembler = DeliveryAssembler(spark, f"{checkpoint_dir}/assembler",
                                   _columns(SITE_CHECK_FEED), consume)
