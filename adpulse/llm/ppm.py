@@ -15,15 +15,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.expressions import text_slices
 from adpulse.session import checkpoint_root
 
 ORDER = 3
-#: Nodes of the trie, and words, whose share of the training data is at least one in
-#: so many go to every task; there cannot be more of them than this.
+#: Four-byte runs, and words, whose share of the training data is at least one in so many
+#: go to every task, so there cannot be more of them than this; all others are joined.
 MOST_NODES, MOST_WORDS = 1 << 21, 1 << 22
 _GRAM, _WORD = 0, 1
 
@@ -60,44 +60,62 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 class ByteModel:
-    """A trie of byte contexts built from counts of four-byte runs."""
+    """A trie of byte contexts built from counts of four-byte runs.
 
-    def __init__(self, runs: np.ndarray, counts: np.ndarray) -> None:
+    ``runs`` may be a part of all runs if ``shorter`` holds the counts of all three-byte runs, and
+    ``contexts`` the first three bytes of all runs with the sum and number of their followers and
+    the sum of the same followers after the last two bytes.
+    """
+
+    def __init__(self, runs: np.ndarray, counts: np.ndarray, shorter: tuple[np.ndarray, ...] | None = None,
+                 contexts: tuple[np.ndarray, ...] | None = None) -> None:
         self.runs, self.counts, self.contexts, self.total, self.kinds = {}, {}, {}, {}, {}
         keys, n = _summed(runs.astype(np.uint32), counts.astype(np.float64))
+        within = {}
         for order in range(ORDER, -1, -1):
             self.runs[order], self.counts[order] = keys, n
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] >> 8 != keys[:-1] >> 8])) if len(keys) else []
-            self.contexts[order] = keys[first] >> 8 if len(keys) else keys
-            self.total[order] = np.add.reduceat(n, first) if len(keys) else n
-            self.kinds[order] = np.diff(np.append(first, len(keys))).astype(np.float64)
-            if order:
-                keys, n = _summed(keys & np.uint32((1 << 8 * order) - 1), n)
+            less = np.uint32((1 << 8 * order) - 1)
+            next_keys, next_n = shorter if order == ORDER and shorter else _summed(keys & less, n)
+            if order == ORDER and contexts:
+                self.contexts[order], self.total[order], self.kinds[order], within[order] = contexts
+            else:
+                first = np.flatnonzero(np.concatenate([[True], keys[1:] >> 8 != keys[:-1] >> 8])) if len(keys) else []
+                sums = lambda values: np.add.reduceat(values, first) if len(keys) else n
+                self.contexts[order], self.total[order] = keys[first] >> 8 if len(keys) else keys, sums(n)
+                self.kinds[order] = np.diff(np.append(first, len(keys))).astype(np.float64)
+                within[order] = sums(next_n[_find(next_keys, keys & less)]) if len(keys) else n
+            keys, n = next_keys, next_n
         # What is left of a context after an escape from each longer one.
         self.left_total, self.left_kinds = {}, {}
         for order in range(ORDER):
-            longer = self.runs[order + 1]
-            shorter = longer & np.uint32((1 << 8 * (order + 1)) - 1)
-            known = self.counts[order][_find(self.runs[order], shorter)] if len(longer) else self.counts[order]
-            owner = _find(self.contexts[order + 1], longer >> 8)
             context = _find(self.contexts[order], self.contexts[order + 1] & np.uint32((1 << 8 * order) - 1))
-            self.left_total[order] = self.total[order][context] - np.bincount(owner, known, len(context))
+            self.left_total[order] = self.total[order][context] - within[order + 1]
             self.left_kinds[order] = self.kinds[order][context] - self.kinds[order + 1]
-        if len(runs):
-            best = np.repeat(self.total[ORDER] + self.kinds[ORDER], self.kinds[ORDER].astype(np.int64))
-            self.direct = np.log10(self.counts[ORDER] / best)
+        owner = _find(self.contexts[ORDER], self.runs[ORDER] >> 8)
+        self.direct = np.log10(self.counts[ORDER] / (self.total[ORDER] + self.kinds[ORDER])[owner])
+        #: Contexts with followers that are not among the runs.
+        self.partial = np.bincount(owner, minlength=len(self.contexts[ORDER])) < self.kinds[ORDER]
 
     def log10(self, runs: np.ndarray) -> np.ndarray:
         """Log10 probability of the last byte of each four-byte run after the others."""
+        return self.looked_up(runs)[0]
+
+    def looked_up(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``log10`` of each run, with the places of those that may be among the runs this model was not given.
+
+        These are scored as if they had never been seen; ``gain`` is what is then missing.
+        """
         out = np.full(len(runs), 0.0)
         unseen, open_, longer = 256.0, np.arange(len(runs)), np.full(len(runs), -1)
-        if len(self.runs[ORDER]):
+        maybe = open_[:0]
+        if len(self.contexts[ORDER]):
             at = _find(self.runs[ORDER], runs)
             seen = at >= 0
             out[seen] = self.direct[at[seen]]
             open_ = np.flatnonzero(~seen)
             longer = _find(self.contexts[ORDER], runs[open_] >> 8)
             known = longer >= 0
+            maybe = open_[known][self.partial[longer[known]]]
             kinds, total = self.kinds[ORDER][longer[known]], self.total[ORDER][longer[known]]
             out[open_[known]] += np.log10(kinds / (total + kinds))
             unseen -= self.kinds[0][0]
@@ -109,19 +127,24 @@ class ByteModel:
                 kinds = np.where(after, self.left_kinds[order][longer], self.kinds[order][context])
                 at = _find(self.runs[order], run)
                 seen, some = at >= 0, (context >= 0) & (kinds > 0)
-                out[open_[seen]] += np.log10(self.counts[order][at[seen]] / (total + kinds)[seen])
+                out[open_[seen]] += np.log10(self.counts[order][at[seen]] / np.maximum(total + kinds, 1)[seen])
                 escapes = ~seen & some
                 out[open_[escapes]] += np.log10((kinds / np.maximum(total + kinds, 1))[escapes])
                 open_, longer = open_[~seen], context[~seen]
         out[open_] -= np.log10(max(unseen, 1.0))
-        return out
+        return out, maybe
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """Log10 probability of every text, its end included."""
-        if not texts:
-            return np.empty(0)
+    def gain(self, runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What the counts of runs that this model was not given add to their ``log10``."""
+        context = _find(self.contexts[ORDER], runs >> 8)
+        return np.log10(counts / (self.total[ORDER] + self.kinds[ORDER])[context]) - self.log10(runs)
+
+    def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log10 probability of every text, its end included, with the runs to look up and how many each text has."""
         runs, starts = byte_runs(texts)
-        return np.add.reduceat(self.log10(runs), starts)
+        out, maybe = self.looked_up(runs)
+        owner = np.searchsorted(starts, maybe, "right") - 1
+        return np.add.reduceat(out, starts), runs[maybe], np.bincount(owner, minlength=len(texts))
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -169,25 +192,40 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     training frequencies with 0.1 added to each) and ``score`` (that of the bytes
     under the context model). A to Z are lower-cased for words alone. Null texts are
     empty; a table without training rows gives all bytes and words the same chance.
-    Frequent words are looked up in the tasks, all others by a join.
+    Frequent words and byte runs are looked up in the tasks, all others by a join.
     """
     checkpoint_root(docs.sparkSession)
     counts = corpus_counts(docs.where(training)).checkpoint()
     sums = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("n").alias("all"), F.count("n").alias("kinds")).collect()}
     total, kinds = (sums[_WORD]["all"], sums[_WORD]["kinds"]) if _WORD in sums else (0, 0)
-
-    def frequent(kind: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-        least = -(-sums[kind]["all"] // most) if kind in sums else 0
-        table = counts.where((F.col("kind") == kind) & (F.col("n") >= least)).select("key", "n").toArrow()
-        keys, n = (table.column(c).to_numpy() for c in ("key", "n"))
-        order = np.argsort(keys)
-        return keys[order], n[order]
-
-    grams = docs.sparkSession.sparkContext.broadcast(frequent(_GRAM, MOST_NODES))
-    common = docs.sparkSession.sparkContext.broadcast(frequent(_WORD, MOST_WORDS))
+    least = {kind: -(-sums[kind]["all"] // most) if kind in sums else 0 for kind, most in ((_GRAM, MOST_NODES), (_WORD, MOST_WORDS))}
+
+    def by_key(table: DataFrame) -> list[np.ndarray]:
+        table = table.toArrow()
+        columns = [table.column(c).to_numpy() for c in table.column_names]
+        order = np.argsort(columns[0])
+        return [c[order] for c in columns]
+
+    def frequent(kind: int) -> list[np.ndarray]:
+        return by_key(counts.where((F.col("kind") == kind) & (F.col("n") >= least[kind])).select("key", "n"))
+
+    # UTF-8 has under seven million runs of three bytes, however large the corpus is.
+    runs = counts.where(F.col("kind") == _GRAM).withColumn("last", F.col("key").bitwiseAND((1 << 8 * ORDER) - 1))
+    shorter = by_key(runs.groupBy("last").agg(F.sum("n").cast("double")))
+    contexts = by_key(runs.withColumn("within", F.sum("n").over(Window.partitionBy("last")))
+                      .groupBy(F.shiftright("key", 8).alias("context"))
+                      .agg(F.sum("n").cast("double"), F.count("n").cast("double"), F.sum("within").cast("double")))
+    for table in (shorter, contexts):
+        table[0] = table[0].astype(np.uint32)
+    trie = docs.sparkSession.sparkContext.broadcast((*frequent(_GRAM), shorter, contexts))
+    common = docs.sparkSession.sparkContext.broadcast(frequent(_WORD))
+
+    def lists(keys: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)),
+                                        pa.array(keys.astype(np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, (keys, n) = ByteModel(*grams.value), common.value
+        model, (keys, n) = ByteModel(*trie.value), common.value
         value = np.log10(n + 0.1)
         for part in text_slices(batches):
             texts = part.column("text").to_pylist()
@@ -197,23 +235,35 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             word = np.fromiter((xxhash.xxh64_intdigest(w) for s in split for w in s), np.uint64, int(lengths.sum())).view(np.int64)
             at = _find(keys, word)
             seen = at >= 0
-            known = np.add.reduceat(np.append(value, 0.0)[at], starts)
+            known = np.add.reduceat(np.append(value, np.log10(0.1))[at], starts)
             n_seen = np.add.reduceat(seen.astype(np.int64), starts)
-            ends = np.cumsum(lengths - n_seen).astype(np.int32)
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(word[~seen]))
+            scores, rare_runs, n_rare = model.score(texts)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(lengths), pa.array(n_seen), pa.array(known), pa.array(model.score(texts)), rare],
-                ["doc_id", "n_tokens", "n_seen", "seen_score", "score", "rare"])
+                [part.column("doc_id"), pa.array(lengths), pa.array(n_seen), pa.array(known), pa.array(scores),
+                 lists(word[~seen], lengths - n_seen), lists(rare_runs, n_rare)],
+                ["doc_id", "n_tokens", "n_seen", "seen_score", "seen_bytes", "words", "runs"])
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = ByteModel(*trie.value)
+        for part in batches:
+            key, n = (part.column(c).to_numpy() for c in ("key", "n"))
+            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(model.gain(key.astype(np.uint32), n))], ["key", "gain"])
 
     scored = (docs.select("doc_id", "text")
               .mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, n_seen bigint, "
-                                 "seen_score double, score double, rare array<bigint>")
+                                 "seen_score double, seen_bytes double, words array<bigint>, runs array<bigint>")
               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    words = counts.where(F.col("kind") == _WORD).select("key", "n")
-    rest = (scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row")
-            .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_score")))
+    # What each rare key adds to a text that was scored as if the training texts did not have it.
+    rare = lambda kind: counts.where((F.col("kind") == kind) & (F.col("n") < least[kind])).select("key", "n")
+    values = (rare(_WORD).select(F.lit(_WORD).alias("kind"), "key", (F.log10(F.col("n") + 0.1) - F.log10(F.lit(0.1))).alias("gain"))
+              .union(rare(_GRAM).mapInArrow(gains, "key bigint, gain double").select(F.lit(_GRAM), "key", "gain")))
+    wanted = (scored.select("row", F.lit(_WORD).alias("kind"), F.explode("words").alias("key"))
+              .union(scored.select("row", F.lit(_GRAM), F.explode("runs"))))
+    of = lambda kind, value: F.sum(F.when(F.col("kind") == kind, value).otherwise(F.lit(0)))
+    rest = wanted.join(values, ["kind", "key"]).groupBy("row").agg(
+        of(_WORD, F.lit(1)).alias("n_rare"), of(_WORD, F.col("gain")).alias("rare_score"), of(_GRAM, F.col("gain")).alias("rare_bytes"))
     none = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return scored.drop("rare").join(rest, "row", "left").select(
+    return scored.drop("words", "runs").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_seen") + none("n_rare")).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("seen_score") + none("rare_score") - F.col("n_tokens") * F.log10(F.lit(total + 0.1 * (kinds + 1)))).alias("base_score"),
-        "score")
+        (F.col("seen_bytes") + none("rare_bytes")).alias("score"))

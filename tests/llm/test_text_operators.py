@@ -225,6 +225,20 @@ def test_byte_model_matches_a_plain_trie_and_sums_to_one():
         assert p.sum() == pytest.approx(1)
 
 
+def test_rare_runs_and_words_count_as_much_as_in_one_model(spark, odd_docs, monkeypatch):
+    texts = [r[1] for r in ODD if r[0] is not None and r[0] % 2]
+    model = ppm.ByteModel(*np.unique(ppm.byte_runs(texts)[0], return_counts=True))
+    wanted = sorted((str(r[0]), round(float(model.log10(ppm.byte_runs([r[1]])[0]).sum()), 4)) for r in ODD)
+    training = F.coalesce(F.col("doc_id") % 2 == 1, F.lit(False))
+    base = sorted((str(r["doc_id"]), r["n_known"], round(r["base_score"], 4)) for r in ppm.score_texts(odd_docs, training).collect())
+    for most in (1 << 21, 2000, 1):
+        monkeypatch.setattr(ppm, "MOST_NODES", most)
+        monkeypatch.setattr(ppm, "MOST_WORDS", most)
+        found = ppm.score_texts(odd_docs, training).collect()
+        assert sorted((str(r["doc_id"]), round(r["score"], 4)) for r in found) == wanted
+        assert sorted((str(r["doc_id"]), r["n_known"], round(r["base_score"], 4)) for r in found) == base
+
+
 # Mixing
 
 def test_raked_weights_meet_all_targets(spark):
