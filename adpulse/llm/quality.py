@@ -15,6 +15,8 @@ from adpulse.llm.expressions import let, words
 #: Compared measures and how far beyond a group's usual range each is still accepted.
 SLACK = {"word_length": 1.0, "symbols_per_word": 0.1, "dup_line_share": 0.3, "repeat_share": 0.2}
 MEASURES = [*SLACK]
+#: Measures that can also be too low; no text has too few symbols or repeats.
+TWO_SIDED = {"word_length"}
 #: Length in words of the windows that are searched for repeats.
 RUN = 5
 
@@ -71,10 +73,10 @@ def thresholds(rows: DataFrame, least_rows: int = 200, reach: float = 3.0) -> Da
     """The accepted range of every measure for each language and source.
 
     A range reaches ``reach`` times the distance between the quartiles, and the
-    measure's slack, beyond the quartiles. Sketches are built
+    measure's slack, beyond the quartiles; only two-sided measures have a lower end. Sketches are built
     per language and source and merged per language for groups of fewer than
     ``least_rows`` rows. Returns ``lang``, ``source`` (both may be null) and
-    ``low_...``, ``high_...`` of every measure.
+    ``high_...`` of every measure and ``low_...`` of the two-sided ones.
     """
     own = rows.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(f"_measures.{m}").alias(m) for m in MEASURES])
@@ -85,7 +87,9 @@ def thresholds(rows: DataFrame, least_rows: int = 200, reach: float = 3.0) -> Da
         sketch = F.when(F.col("n") >= least_rows, F.col(m)).otherwise(F.col(f"_{m}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         beyond = reach * (high - low) + SLACK[m]
-        out += [(low - beyond).alias(f"low_{m}"), (high + beyond).alias(f"high_{m}")]
+        out.append((high + beyond).alias(f"high_{m}"))
+        if m in TWO_SIDED:
+            out.append((low - beyond).alias(f"low_{m}"))
     return both.select(*out)
 
 
@@ -98,7 +102,9 @@ def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
     limits = limits.withColumnsRenamed({"lang": "_for_lang", "source": "_for_source"})
     inside = F.lit(True)
     for m in MEASURES:
-        inside = inside & F.col(f"_measures.{m}").between(F.col(f"low_{m}"), F.col(f"high_{m}"))
+        inside = inside & (F.col(f"_measures.{m}") <= F.col(f"high_{m}"))
+        if m in TWO_SIDED:
+            inside = inside & (F.col(f"_measures.{m}") >= F.col(f"low_{m}"))
     n_words = F.col("_counts.n_words")
     failed = (n_words < 10) | (100 * F.col("_counts.n_repeat_words") > 20 * n_words)
     joined = rows.join(limits, F.col("lang").eqNullSafe(F.col("_for_lang"))

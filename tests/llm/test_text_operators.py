@@ -361,6 +361,19 @@ def test_limits_follow_the_group(spark):
     assert 400 not in kept and set(range(305)) <= kept
 
 
+def four_letter_words(start, n, end=""):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    return [(letters[i // 676 % 26] + letters[i // 26 % 26] + letters[i % 26] + "e")[:4 - len(end)] + end for i in range(start, start + n)]
+
+
+def test_plain_texts_are_kept_among_many_copies_of_a_table(spark):
+    table = " ".join(four_letter_words(0, 9, "|") + four_letter_words(100, 11))
+    rows = [(i, table, "en", "web") for i in range(270)]
+    rows += [(i, " ".join(four_letter_words(i, 20)), "en", "web") for i in range(300, 330)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == {r[0] for r in rows}
+
+
 # WARC
 
 def test_archives_return_every_page(spark, tmp_path):
