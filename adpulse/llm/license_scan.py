@@ -35,8 +35,6 @@ NOTICES = {
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met": "bsd",
 }
-#: Pairs of a notice take part if one of their words has this many letters; others are everywhere.
-TELLING = 7
 
 
 def template_pairs(spark: SparkSession, phrases: dict[str, str], names: dict[str, str],
@@ -45,9 +43,8 @@ def template_pairs(spark: SparkSession, phrases: dict[str, str], names: dict[str
     rows = []
     for number, (text, label) in enumerate([*phrases.items(), *names.items(), *notices.items()]):
         word, exact = re.findall(LICENSE_WORD, text.lower()), number < len(phrases) + len(names)
-        pairs = [(i, f"{a} {b}") for i, (a, b) in enumerate(zip(word, word[1:]))
-                 if exact or max(len(a), len(b)) >= TELLING]
-        rows += [(number, label, number < len(phrases), exact, i, pair, len(pairs)) for i, pair in pairs]
+        pairs = [f"{a} {b}" for a, b in zip(word, word[1:])]
+        rows += [(number, label, number < len(phrases), exact, i, pair, len(pairs)) for i, pair in enumerate(pairs)]
     return spark.createDataFrame(rows, "template int, label string, base boolean, exact boolean, at int, pair string, n_pairs int")
 
 
@@ -56,7 +53,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, names:
     """Find license phrases and notices in every whole ``text``.
 
     Phrases and names must stand word for word; a notice counts from ``least_share`` of its
-    telling pairs on diagonals at most ``slack`` words apart. Returns ``doc_id``,
+    word pairs on diagonals at most ``slack`` words apart. Returns ``doc_id``,
     ``n_words``, ``n_base`` (places of phrases), ``first_word`` and ``last_word``
     (smallest and largest start of a phrase), ``base_labels``, ``labels`` (of phrases,
     names and notices) and ``score``, the largest share of a template found, 1 for a phrase.

@@ -180,6 +180,14 @@ def test_edited_notice_is_found_and_a_mention_is_not(spark):
     assert found[2]["labels"] == "" and found[2]["score"] == 0
 
 
+def test_notice_with_other_long_words_is_found_by_its_short_ones(spark):
+    edited = next(text for text, label in license_scan.NOTICES.items() if label == "bsd")
+    for word, other in (("modification", "changes"), ("permitted", "allowed"), ("conditions", "terms")):
+        edited = edited.replace(word, other)
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, edited)], "doc_id bigint, text string")).first()
+    assert found["labels"] == "bsd" and found["score"] == pytest.approx(0.7)
+
+
 # Model scores
 
 def test_word_scores_match_the_formula(odd_docs, no_docs):
