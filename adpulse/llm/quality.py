@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.expressions import let, words
 
-#: Compared measures and how far beyond a group's usual range each is still accepted.
-SLACK = {"word_length": 1.0, "symbols_per_word": 0.1, "dup_line_share": 0.3, "repeat_share": 0.2}
+#: Compared measures and how far beyond a group's usual range each is still accepted. That of
+#: repeats is below the fifth that always fails, so groups with few repeats have a stricter limit.
+SLACK = {"word_length": 1.0, "symbols_per_word": 0.1, "dup_line_share": 0.3, "repeat_share": 0.1}
 MEASURES = [*SLACK]
 #: Measures that can also be too low; no text has too few symbols or repeats.
 TWO_SIDED = {"word_length"}

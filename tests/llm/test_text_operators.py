@@ -382,6 +382,13 @@ def test_plain_texts_are_kept_among_many_copies_of_a_table(spark):
     assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == {r[0] for r in rows}
 
 
+def test_repeats_are_limited_more_strictly_where_they_are_rare(spark):
+    rows = [(i, " ".join(four_letter_words(i, 60)), "en", "web") for i in range(250)]
+    rows.append((300, " ".join(four_letter_words(0, 60) + four_letter_words(0, 5)), "en", "web"))  # 10 of 65 words repeated
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == set(range(250))
+
+
 # WARC
 
 def test_archives_return_every_page(spark, tmp_path):
