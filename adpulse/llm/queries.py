@@ -7,13 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import (byte_bpe, language_id, license_scan, mixing, ppm, quality, simhash,
-                         token_files, warc, winnowing)
+from adpulse.llm import (byte_bpe, collocations, language_id, license_scan, mixing, ppm, quality, simhash,
+                         token_counts, token_files, warc, winnowing)
 from adpulse.session import checkpoint_root, new_work_dir
 
 #: Id that ends each document in token files.
 END_ID = 2
 ARCHIVE_DATE = "2026-01-01T00:00:00Z"
+#: Tokens that a document may have to fit a training sequence.
+SEQUENCE_TOKENS = 2048
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,3 +91,14 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "warc")
     files = warc.write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder, ARCHIVE_DATE)
     return warc.read_archives(files, folder)
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, sf_dir))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size of all documents in bytes and tokens, and whether they exceed a training sequence."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(_documents(spark, sf_dir), tokenizer, SEQUENCE_TOKENS)
