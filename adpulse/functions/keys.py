@@ -45,7 +45,7 @@ def seeded_score(seed, *key_cols) -> Column:
 
 
 #: Campaign ids of the form ``CMP_`` + up to 13 digits are packed without hashing.
-PACKABLE_CAMPAIGN = r"^CMP_[0-9]{1,13}$"
+PACKABLE_CAMPAIGN = r"\ACMP_[0-9]{1,13}\z"
 
 
 def fact_key_id(date_col, campaign_col) -> Column:
@@ -61,7 +61,7 @@ def fact_key_id(date_col, campaign_col) -> Column:
     d = _col(date_col)
     c = _col(campaign_col)
     day = F.datediff(d, F.lit("1970-01-01").cast("date")).cast("long")
-    digits = F.regexp_extract(c, r"^CMP_([0-9]+)$", 1)
+    digits = F.regexp_extract(c, r"\ACMP_([0-9]+)\z", 1)
     packable = c.rlike(PACKABLE_CAMPAIGN) & (day >= 0) & (day < 32768)
     packed = (F.shiftleft(digits.cast("long"), 19)
               .bitwiseOR(F.shiftleft(F.length(digits).cast("long"), 15))

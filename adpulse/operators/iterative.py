@@ -7,13 +7,14 @@ lost executor only recomputes one pass.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.operators.components import linked_groups
-from adpulse.session import checkpoint_root
+from adpulse.session import checkpoint_root, stored
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -103,21 +104,23 @@ def iterative_trim(values: DataFrame, group_cols: list[str], value_col: str,
     """Repeatedly drop values more than ``sigmas`` population deviations from their group mean.
 
     Every pass computes each group's mean and deviation over its kept values
-    and drops the outliers; a group stops when a pass drops nothing, and the
-    loop ends when no group dropped anything. Returns the values with
-    ``kept`` and, per group, ``rounds`` (passes that dropped something).
+    and drops the outliers. A group is done when a pass drops nothing from it; later
+    passes read only the other groups. Returns the values with ``kept`` and
+    ``dropped_in``, the pass that dropped them.
     """
-    state = _cut(values.withColumn("kept", F.lit(True)).withColumn("dropped_in", F.lit(None).cast("int")))
+    state = stored(values.withColumn("kept", F.lit(True)).withColumn("dropped_in", F.lit(None).cast("int")))
+    done, by_group = [], lambda rows, groups, how: rows.join(
+        groups.withColumnsRenamed({c: f"_group_{c}" for c in group_cols}),
+        [F.col(c).eqNullSafe(F.col(f"_group_{c}")) for c in group_cols], how)
     for n in count(1):
         stats = (state.where("kept").groupBy(*group_cols)
                  .agg(F.avg(value_col).alias("_m"), F.stddev_pop(value_col).alias("_s")))
-        stats = stats.withColumnsRenamed({c: f"_group_{c}" for c in group_cols})
-        joined = state.join(stats, [F.col(c).eqNullSafe(F.col(f"_group_{c}")) for c in group_cols], "left")
-        out = F.col("kept") & (F.abs(F.col(value_col) - F.col("_m")) > F.lit(sigmas) * F.col("_s"))
-        state = _cut(joined.select(
-            *[c for c in state.columns if c not in ("kept", "dropped_in")],
-            (F.col("kept") & ~F.coalesce(out, F.lit(False))).alias("kept"),
-            F.when(F.coalesce(out, F.lit(False)), F.lit(n)).otherwise(F.col("dropped_in"))
-             .alias("dropped_in")))
-        if state.where(F.col("dropped_in") == n).isEmpty():
-            return state
+        out = F.col("kept") & F.coalesce(F.abs(F.col(value_col) - F.col("_m")) > F.lit(sigmas) * F.col("_s"), F.lit(False))
+        state = stored(by_group(state, stats, "left").withColumn("_out", out).select(
+            *[c for c in state.columns if c not in ("kept", "dropped_in")], (F.col("kept") & ~F.col("_out")).alias("kept"),
+            F.when(F.col("_out"), F.lit(n)).otherwise(F.col("dropped_in")).alias("dropped_in")))
+        changed = stored(state.where(F.col("dropped_in") == n).select(*group_cols).distinct())
+        done.append(by_group(state, changed, "left_anti"))
+        if changed.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        state = by_group(state, changed, "left_semi")

@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.session import new_work_dir, parquet_exists
+from adpulse.session import new_work_dir, parquet_exists, stored
 
 
 @dataclass(frozen=True)
@@ -245,6 +245,8 @@ class Warehouse:
         spec = TABLES[name]
         self.ensure(name)
         rows = self.conform(name, df, now)
+        if values:
+            rows = stored(rows)  # read for its partitions as well
         with dynamic_overwrite(self.spark):
             rows.write.insertInto(self.table_name(name), overwrite=True)
         if values:
@@ -305,7 +307,8 @@ class Warehouse:
         elif replace == "upsert":
             self.upsert_partitions(name, df, now)
         else:
-            self.replace_partitions(name, df, None, now)
+            held = self.read(name).select(spec.partition).distinct().collect()  # some may hold no rows any more
+            self.replace_partitions(name, df, [value for value, in held], now)
         out = self.read(name)
         visible = [c for c in spec.column_names if c not in
                    ("updated_at", "created_at", "loaded_at", "recorded_at", "finished_at")]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.rounding import half_away_div, mean_decimal_rounded, ratio_rounded, to_money
 from adpulse.operators.maintenance import Warehouse
+from adpulse.operators.ratios import ratio_means
 from adpulse.plans import marts
 from adpulse.plans.history import FeedHistory
 
@@ -28,12 +29,12 @@ def platform_stats_monthly(spark: SparkSession, source_dir: str,
     h = FeedHistory(spark, source_dir, warehouse)
     facts = h.ad_facts.withColumn("report_month", F.trunc("report_date", "month"))
     joined = facts.join(_campaign_attrs(h, "platform"), "campaign_id", "inner")
-    return joined.groupBy("report_month", "platform").agg(
-        (F.avg(marts.ctr_ratio()) * F.lit(100)).cast("decimal(10,2)").alias("avg_ctr"),
-        F.avg(marts.cpc_ratio()).cast("decimal(10,2)").alias("avg_cpc"),
-        F.sum("clicks").cast("long").alias("clicks"),
-        F.sum("cost").cast("decimal(18,2)").alias("cost"),
+    means = ratio_means(joined, ["report_month", "platform"], marts.AD_RATIOS, clicks="clicks", cost="cost")
+    reporting = joined.groupBy(F.col("report_month").alias("month"), F.col("platform").alias("of")).agg(
         F.count_distinct("campaign_id").alias("campaigns"))
+    return means.join(reporting, (F.col("report_month") == F.col("month")) & F.col("platform").eqNullSafe(F.col("of"))).select(
+        "report_month", "platform", "avg_ctr", "avg_cpc", F.col("clicks").cast("long").alias("clicks"),
+        F.col("cost").cast("decimal(18,2)").alias("cost"), "campaigns")
 
 
 def _client_month_totals(h: FeedHistory, client_cols: list[str]) -> DataFrame:

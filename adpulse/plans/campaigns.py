@@ -9,6 +9,7 @@ from adpulse.operators import snapshots as snap
 from adpulse.operators.facts import AD_MEASURES
 from adpulse.operators.iterative import iterative_trim
 from adpulse.operators.maintenance import Warehouse
+from adpulse.operators.ratios import Ratio, ratio_means
 from adpulse.operators.sampling import exact_sample
 from adpulse.plans import marts
 from adpulse.plans.daily import FIRST_RUN, LAST_RUN
@@ -44,16 +45,16 @@ def cpl_outlier_trim(spark: SparkSession, source_dir: str, sigmas: float = 3.0)
     totals = marts.monthly_campaign_totals(h.ad_facts).where(F.col("conversions") > 0)
     cmp = h.campaign_dimension.select(F.col("id").alias("campaign_id"), "platform")
     values = totals.join(cmp, "campaign_id", "inner").select(
-        "report_month", "platform", "campaign_id",
-        (F.col("cost").cast("decimal(38,18)") / F.col("conversions").cast("decimal(10,0)"))
-        .alias("cpl_exact"))
-    values = values.withColumn("x", F.col("cpl_exact").cast("double"))
+        "report_month", "platform", "cost", "conversions", (F.col("cost") / F.col("conversions")).cast("double").alias("x"))
     state = iterative_trim(values, ["report_month", "platform"], "x", sigmas)
-    return state.groupBy("report_month", "platform").agg(
-        F.sum(F.col("kept").cast("long")).alias("kept"),
-        F.sum((~F.col("kept")).cast("long")).alias("dropped"),
-        F.coalesce(F.max("dropped_in"), F.lit(0)).cast("int").alias("rounds"),
-        F.avg(F.when(F.col("kept"), F.col("cpl_exact"))).cast("decimal(18,2)").alias("trimmed_cpl"))
+    state = state.withColumn("leads", F.when(F.col("kept"), F.col("conversions"))).withColumns({
+        "kept": F.col("kept").cast("long"), "dropped": (~F.col("kept")).cast("long")})
+    groups = ratio_means(state, ["report_month", "platform"], {"trimmed_cpl": Ratio("cost", "leads", precision=18)},
+                         kept="kept", dropped="dropped")
+    passes = state.groupBy(F.col("report_month").alias("month"), F.col("platform").alias("of")).agg(
+        F.coalesce(F.max("dropped_in"), F.lit(0)).alias("rounds"))
+    return groups.join(passes, (F.col("report_month") == F.col("month")) & F.col("platform").eqNullSafe(F.col("of"))).select(
+        "report_month", "platform", "kept", "dropped", "rounds", "trimmed_cpl")
 
 
 def daily_mart_rerun(spark: SparkSession, source_dir: str,
@@ -75,10 +76,7 @@ def daily_mart_rerun(spark: SparkSession, source_dir: str,
              .withColumn("run_on", F.to_date("received_at")))
     with_platform = snap.lookup_as_of(lines, "campaign_id", "run_on", h.campaign_intervals,
                                       "id", ["platform"])
-    per_run = with_platform.groupBy("file_date", "received_at", "platform").agg(
-        (F.avg(marts.ctr_ratio()) * F.lit(100)).cast("decimal(10,2)").alias("avg_ctr"),
-        F.avg(marts.cpc_ratio()).cast("decimal(10,2)").alias("avg_cpc"),
-        F.sum("clicks").cast("int").alias("clicks"))
+    per_run = ratio_means(with_platform, ["file_date", "received_at", "platform"], marts.AD_RATIOS, clicks="clicks")
     latest = per_run.groupBy("file_date", "platform").agg(
         F.max_by(F.struct("avg_ctr", "avg_cpc", "clicks"), F.col("received_at")).alias("r"))
     state = latest.select(F.col("file_date").alias("report_date"), "platform", "r.*")

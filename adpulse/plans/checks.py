@@ -30,14 +30,14 @@ def feed_delivery_checks(spark: SparkSession, source_dir: str,
                          warehouse: Warehouse | None = None) -> DataFrame:
     """Outcome of every delivery of every feed: accepted (``ok``) or the first failing rule.
 
-    The outcomes are also recorded in the warehouse's rejection log.
+    Every outcome is also recorded in the warehouse's delivery log.
     """
     h = FeedHistory(spark, source_dir)
     out = _union([o.select(F.lit(feed).alias("feed"), F.col(d).alias("feed_date"),
                            "received_at", F.col("lines").cast("long").alias("lines"), "rule")
                   for feed, d, o in _outcomes(h)])
     wh = warehouse or Warehouse.create(spark, "checks")
-    wh.append("rejected_deliveries", out.where("rule != 'ok'").drop("lines"))
+    wh.append("delivery_log", out)
     return out
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.rounding import mean_int_rounded, ratio_rounded, to_money
 from adpulse.operators.maintenance import Warehouse
+from adpulse.operators.ratios import Ratio, ratio_means
 from adpulse.plans.history import FeedHistory
 
 PLATFORM_STATS_COLS = ["report_date", "platform", "avg_ctr", "avg_cpc", "clicks"]
@@ -30,15 +31,8 @@ AGENCY_FINANCE_COLS = ["report_month", "manager", "active_clients", "turnover",
 COMMISSION_RATE = "0.10"
 
 
-def ctr_ratio() -> F.Column:
-    """Per-row click-through ratio; null when there are no impressions."""
-    return F.try_divide(F.col("clicks").cast("decimal(10,0)"),
-                        F.nullif(F.col("impressions"), F.lit(0)).cast("decimal(10,0)"))
-
-
-def cpc_ratio() -> F.Column:
-    """Per-row cost per click; null when there are no clicks."""
-    return F.try_divide(F.col("cost"), F.nullif(F.col("clicks"), F.lit(0)).cast("decimal(10,0)"))
+#: Click-through rate in percent and cost per click of one row.
+AD_RATIOS = {"avg_ctr": Ratio("clicks", "impressions", 100), "avg_cpc": Ratio("cost", "clicks")}
 
 
 def platform_stats(ad_facts: DataFrame, campaigns: DataFrame,
@@ -50,10 +44,8 @@ def platform_stats(ad_facts: DataFrame, campaigns: DataFrame,
     """
     cmp = campaigns.select(F.col("id").alias("campaign_id"), "platform")
     joined = ad_facts.join(cmp, "campaign_id", "inner")
-    return joined.groupBy(period_col, "platform").agg(
-        (F.avg(ctr_ratio()) * F.lit(100)).cast("decimal(10,2)").alias("avg_ctr"),
-        F.avg(cpc_ratio()).cast("decimal(10,2)").alias("avg_cpc"),
-        F.sum("clicks").cast("int").alias("clicks"))
+    return (ratio_means(joined, [period_col, "platform"], AD_RATIOS, clicks="clicks")
+            .withColumn("clicks", F.col("clicks").cast("int")))
 
 
 def site_reliability(site_facts: DataFrame, clients: DataFrame) -> DataFrame:

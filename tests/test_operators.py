@@ -75,6 +75,11 @@ def _score(group, key):
     return int(hashlib.md5(f"{group}|{key}".encode()).hexdigest()[:8], 16)
 
 
+def test_ids_that_end_in_a_line_break_are_keys_of_their_own(spark):
+    df = spark.createDataFrame([("2026-01-01", "CMP_0001"), ("2026-01-01", "CMP_0001\n")], "d string, c string")
+    assert df.select(fact_key_id(df["d"].cast("date"), "c")).distinct().count() == 2
+
+
 def test_exact_sample_matches_brute_force(spark):
     rows = [(g, f"K{i:04d}") for g, n in (("2025-11-01", 0), ("2025-11-02", 1),
                                           ("2025-11-03", 7), ("2025-11-04", 2500))

@@ -7,6 +7,7 @@ import datetime as dt
 from adpulse.operators.maintenance import Warehouse
 from adpulse.plans import analytics, checks, daily, dimensions, models
 from tests import feeds as fx
+from tests.conftest import data_dir
 
 
 def rows(df):
@@ -62,3 +63,18 @@ def test_missing_daily_files_are_found_at_both_ends(spark):
     found = {(r[0], r[1]) for r in checks.missing_daily_files(spark, src).select("run_date", "feed").collect()}
     assert (daily.FIRST_RUN, "ad_stat_feed") in found and (daily.LAST_RUN, "site_check_feed") in found
     assert not any(day == fx.d("2026-01-08") for day, _ in found)
+
+
+def test_a_month_that_lost_its_facts_is_emptied(spark):
+    wh = Warehouse.create(spark, "months")
+    rows = lambda *months: spark.createDataFrame([(m, "Ann", 1, 2.0) for m in months], "report_month string, manager string, "
+                                                 "active_clients int, turnover double")
+    wh.write_whole("agency_finance", rows("2026-01-01", "2026-02-01"))
+    left = wh.write_whole("agency_finance", rows("2026-02-01")).collect()
+    assert [str(r["report_month"]) for r in left] == ["2026-02-01"]
+
+
+def test_every_delivery_is_recorded(spark):
+    wh = Warehouse.create(spark, "outcomes")
+    found = checks.feed_delivery_checks(spark, data_dir("sf0.01"), wh).count()
+    assert found == wh.read("delivery_log").count() > wh.read("delivery_log").where("rule <> 'ok'").count()
