@@ -83,6 +83,12 @@ TABLES: dict[str, TableSpec] = {s.name: s for s in [
           key=("report_month", "client_name"), partition="report_month"),
     _spec("agency_finance", "manager string, active_clients int, turnover decimal(18,2), commission decimal(18,2), updated_at timestamp_ntz, report_month date",
           key=("report_month", "manager"), partition="report_month"),
+    _spec("client_days", "client_id string, cost decimal(18,2), conversions bigint, updated_at timestamp_ntz, report_date date",
+          key=("report_date", "client_id"), partition="report_date"),
+    _spec("client_months", "client_id string, cost decimal(18,2), conversions bigint, days bigint, last_arrival timestamp_ntz, updated_at timestamp_ntz, report_month date",
+          key=("report_month", "client_id"), partition="report_month"),
+    _spec("manager_figures", "file_date date, received_at timestamp_ntz, manager string, active_clients int, turnover decimal(18,2), conversions bigint, updated_at timestamp_ntz, report_month date",
+          key=("file_date", "received_at", "manager"), partition="report_month"),
     _spec("client_spend_report", "client_name string, total_spent decimal(12,2), generated_at timestamp_ntz"),
     _spec("raw_clients", "id bigint, name string, registration_date date", key=("id",)),
     _spec("raw_orders", "id bigint, client_id bigint, amount decimal(10,2), order_date date", key=("id",)),
@@ -251,8 +257,10 @@ class Warehouse:
             rows.write.insertInto(self.table_name(name), overwrite=True)
         if values:
             written = {r[0] for r in rows.select(spec.partition).distinct().collect()}
+            held = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.table_name(name)}").collect()}
             for value in set(values) - written:
-                self._clear_partition(name, value)
+                if f"{spec.partition}={value}" in held:
+                    self._clear_partition(name, value)
         self.spark.catalog.refreshTable(self.table_name(name))
 
     def overwrite_direct(self, name: str, df: DataFrame, now=None) -> int:
