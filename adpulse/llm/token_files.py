@@ -19,9 +19,12 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,13 @@ from adpulse.session import checkpoint_root
 
 MAGIC, BLOCK = b"TPFR", 4096
 _BETWEEN = "\x01"
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
+#: Characters that stand for bytes in the vocabulary: visible ones for themselves, others for those from 256 on, in order.
+_VISIBLE = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b != 173))}
+_BLANK, _SIGN, _LETTER = 1, 2, 3  # kinds of bytes that tell where words begin
+_KIND = np.zeros(256, np.uint8)
+_KIND[list(b" \n")], _KIND[list(b".,;:!?")], _KIND[ord("a"):ord("z") + 1] = _BLANK, _SIGN, _LETTER
 _HEAD, _FOOT = struct.Struct("<IBHH"), struct.Struct("<QQQ")
 
 
@@ -120,37 +130,70 @@ def read_tokens(stream) -> Iterator[tuple[int, np.ndarray]]:
 class WordTokenizer:
     """Encodes texts word by word with a tokenizer that never joins across white space.
 
-    Results are the same as for whole texts, but each distinct word is encoded
-    once; at most ``most_words`` words are remembered.
+    Such a tokenizer also starts a new token at a sign after a letter and takes small and
+    capital letters for the same. Results are those for whole texts, but each distinct word
+    is encoded once; at most ``most_words`` words are remembered.
     """
 
     def __init__(self, path: str, most_words: int = 1_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
-        self.known: dict[str, bytes] = {}
         (self.between,) = self._ids(_BETWEEN)
+        self.direct = self._pieces(["naïvely"])[0] == self._ids("naïvely").tolist()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        new = list({w for word in split for w in word if w not in known})
-        if len(known) + len(new) > self.most_words:
-            known.clear()
-            new = list({w for word in split for w in word})
-        for word in [w for w in new if _BETWEEN in w]:
-            known[word] = self._ids(word).tobytes()
-        new = [w for w in new if _BETWEEN not in w]
-        for start in range(0, len(new), 1000):  # many words in one call, with a sign of its own id after each
-            part = new[start:start + 1000]
-            ids = self._ids("".join(f"{word} {_BETWEEN} " for word in part))
-            ends = np.flatnonzero(ids == self.between)
-            for word, a, b in zip(part, [0, *(ends[:-1] + 1).tolist()], ends.tolist()):
-                known[word] = ids[a:b].tobytes()
-        return [np.frombuffer(b"".join(map(known.__getitem__, word)), np.uint32) for word in split]
+    def _pieces(self, words: list[str]) -> list[list[int]]:
+        """Ids of words that are one piece to the tokenizer, straight from its merges."""
+        merge = self.tokenizer.model.tokenize
+        return [[token.id for token in merge(word.encode().decode("latin-1").translate(_VISIBLE))] for word in words]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words: those of small letters directly, others in long texts with a sign of its own id after each."""
+        letters = [w for w in words if w.isalpha() and w == w.lower() and is_normalized("NFC", w)] if self.direct else []
+        direct, rest = self._pieces(letters), set(words).difference(letters)
+        plain, odd = [w for w in rest if _BETWEEN not in w], [w for w in rest if _BETWEEN in w]
+        found = [(np.fromiter(chain.from_iterable(direct), np.uint32), np.fromiter(map(len, direct), np.int64))]
+        for start in range(0, len(plain), 1000):
+            ids = self._ids("".join([f"{word} {_BETWEEN} " for word in plain[start:start + 1000]]))
+            marks = ids == self.between
+            found.append((ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1))
+        found += [(ids := self._ids(word), np.array([len(ids)])) for word in odd]
+        self.known.update(zip(letters + plain + odd, range(len(self.known), len(self.known) + len(words))))
+        self.ids = np.concatenate([self.ids, *[ids for ids, _ in found]])
+        self.starts = np.r_[0, np.cumsum(np.concatenate([np.diff(self.starts), *[n for _, n in found]]))]
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The token ids of each text; a null text has none."""
+        lines = pc.binary_join_element_wise(pc.fill_null(texts, ""), "", " ")
+        ends = np.cumsum(pc.binary_length(lines).to_numpy(zero_copy_only=False))
+        data = np.frombuffer(lines.buffers()[2], np.uint8)[:ends[-1] if len(ends) else 0]
+        if b"<|" not in data.tobytes():  # special strings only count as they are written
+            data = _LOWER[data]
+        kind = _KIND[data]
+        word, before = kind != _BLANK, np.r_[np.uint8(_BLANK), kind[:-1]]
+        first = word & ((before == _BLANK) | (kind == _SIGN) & (before == _LETTER))
+        places = np.r_[np.flatnonzero(first[word]), word.sum()].astype(np.int32)
+        words = pa.StringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(data[word])).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.known]
+        if len(self.known) + len(new) > self.most_words:
+            self._forget()
+            new = distinct
+        if new:
+            self._learn(new)
+        own = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        sizes = self.starts[own + 1] - self.starts[own]
+        after = np.r_[0, np.cumsum(sizes)]
+        ids = self.ids[np.repeat(self.starts[own] - after[:-1], sizes) + np.arange(after[-1])]
+        return np.split(ids, after[np.searchsorted(np.flatnonzero(first), ends)])[:-1]
 
 
 @lru_cache(maxsize=1)
@@ -170,10 +213,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, name, part = None, attempt_name(".tokens"), 0
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, most_bytes=16 << 20):
             if writer is None:
                 writer, part = TokenWriter(open_output(folder, name)), rows.column("part")[0].as_py()
-            ids = _tokenizer(tokenizer_file).encode_all(rows.column("text").to_pylist())
+            ids = _tokenizer(tokenizer_file).encode_all(rows.column("text"))
             for doc_id, own in zip(rows.column("doc_id").to_pylist(), ids):
                 writer.add(-1 << 63 if doc_id is None else doc_id, np.append(own, np.uint32(end_id)))
         if writer is not None:
