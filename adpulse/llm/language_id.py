@@ -26,17 +26,18 @@ NO_LANGUAGE = "und"
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Whether each Unicode code point is a letter or a mark that belongs to one."""
+    """For each Unicode code point 2 if it is a letter, 1 if it is a mark that may belong to one."""
     import unicodedata
-    return np.fromiter((unicodedata.category(chr(i))[0] in "LM" for i in range(0x110000)), bool, 0x110000)
+    return np.fromiter((" ML".find(unicodedata.category(chr(i))[0]) for i in range(0x110000)), np.int8, 0x110000)
 
 
 def subwords(text: str | None) -> np.ndarray:
     """Bucket of every run of two to four letters or word ends; empty without letters."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = _letters()[codes]
-    if not letter.any():
+    kind = _letters()[codes]
+    if not (kind == 2).any():
         return np.empty(0, np.int64)
+    letter = kind > 0
     codes = np.concatenate([[0], np.where(letter, codes, 0), [0]]).astype(np.uint32)
     codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
     inside, found, mixed = np.ones(len(codes), bool), [], codes
@@ -76,19 +77,22 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], dims: int = 16, passes: int = 12,
-        rate: float = 2.0, most_errors: float = 0.01, seed: int = 7) -> LanguageModel:
+        rate: float = 2.0, least_score: float = 0.5, seed: int = 7) -> LanguageModel:
     """Train on (language, distinct buckets, their shares) by stochastic gradient descent.
 
-    Every fifth row is kept back for calibration: the temperature minimises its
-    log loss, and ``least_score`` is the lowest score from which at most
-    ``most_errors`` of the accepted rows are wrong.
+    Every fifth row of a language is kept back for calibration: the temperature
+    minimises their log loss. Predictions are accepted from a calibrated probability of
+    ``least_score`` on, which a few wrong labels cannot move far.
     """
     langs = tuple(sorted({r[0] for r in rows}))
     if not langs:
         return LanguageModel((), np.zeros((1 << BITS, 0), np.float32), np.zeros(0))
     rng = np.random.default_rng(seed)
     rows = [rows[i] for i in rng.permutation(len(rows))]
-    held, train = (rows[::5], [r for i, r in enumerate(rows) if i % 5]) if len(rows) >= 50 else (rows, rows)
+    train, held = [], []
+    for lang in langs:
+        for i, row in enumerate(r for r in rows if r[0] == lang):
+            (held if i % 5 == 4 else train).append(row)
     embed = rng.uniform(-1, 1, (1 << BITS, dims)).astype(np.float32) / dims
     weight, bias = np.zeros((dims, len(langs)), np.float32), np.zeros(len(langs), np.float32)
     steps, done = passes * len(train), 0
@@ -104,17 +108,12 @@ def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], dims: int = 16, passes:
             bias -= 0.01 * now * error
             done += 1
     table = (embed @ weight).astype(np.float32)
+    if not held:
+        return LanguageModel(langs, table, bias, 1.0, least_score)
     scores = np.array([share @ table[buckets] + bias for _, buckets, share in held], np.float64)
-    truth = np.array([langs.index(r[0]) for r in held])
-    own = np.arange(len(held))
-    heats = np.geomspace(0.05, 20, 60)
-    heat = float(min(heats, key=lambda t: -np.log(_softmax(scores / t)[own, truth] + 1e-12).mean()))
-    p = _softmax(scores / heat)
-    order = np.argsort(-p.max(axis=1), kind="stable")
-    errors = np.cumsum(p.argmax(axis=1)[order] != truth[order]) / (own + 1)
-    accepted = np.flatnonzero(errors <= most_errors)
-    least = 1.0 if not len(accepted) else 0.0 if accepted[-1] == own[-1] else float(p.max(axis=1)[order][accepted[-1]])
-    return LanguageModel(langs, table, bias, heat, least)
+    truth, own = np.array([langs.index(r[0]) for r in held]), np.arange(len(held))
+    heat = float(min(np.geomspace(0.05, 20, 60), key=lambda t: -np.log(_softmax(scores / t)[own, truth] + 1e-12).mean()))
+    return LanguageModel(langs, table, bias, heat, least_score)
 
 
 def train(docs: DataFrame, usable: Column | None = None, per_language: int = 500) -> LanguageModel:
@@ -174,8 +173,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows whose language is identified with an accepted score; columns stay as they were."""
+    """The rows whose language is identified with an accepted score; columns stay as they were.
+
+    An empty table stays empty; a table without any labelled text cannot be learned from and is an error.
+    """
     model = train(docs)
+    if not model.langs and not docs.isEmpty():
+        raise ValueError("no row has both a text and a language to learn from")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.expressions import let, words
+from adpulse.session import stored
 
 #: Compared measures and how far beyond a group's usual range each is still accepted. That of
 #: repeats is below the fifth that always fails, so groups with few repeats have a stricter limit.
@@ -70,27 +71,32 @@ def measured(docs: DataFrame) -> DataFrame:
         per("n_dup_lines", "n_lines").alias("dup_line_share"), per("n_repeat_words", "n_words").alias("repeat_share")))
 
 
-def thresholds(rows: DataFrame, least_rows: int = 200, reach: float = 3.0) -> DataFrame:
+def thresholds(rows: DataFrame, trusted_rows: int = 200, reach: float = 3.0) -> DataFrame:
     """The accepted range of every measure for each language and source.
 
     A range reaches ``reach`` times the distance between the quartiles, and the
-    measure's slack, beyond the quartiles; only two-sided measures have a lower end. Sketches are built
-    per language and source and merged per language for groups of fewer than
-    ``least_rows`` rows. Returns ``lang``, ``source`` (both may be null) and
-    ``high_...`` of every measure and ``low_...`` of the two-sided ones.
+    measure's slack, beyond the quartiles; only two-sided measures have a lower end.
+    Sketches are built per language and source and merged per language. A group's own
+    range and that of its language are averaged, its own with the weight of its rows and
+    the other with that of ``trusted_rows``, so that no limit jumps as a group grows.
+    Returns ``lang``, ``source`` (both may be null) and ``high_...`` of every measure and
+    ``low_...`` of the two-sided ones.
     """
     own = rows.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(f"_measures.{m}").alias(m) for m in MEASURES])
     whole = own.groupBy(F.col("lang").alias("_lang")).agg(*[F.kll_merge_agg_double(m).alias(f"_{m}") for m in MEASURES])
     both = own.join(whole, F.col("lang").eqNullSafe(F.col("_lang")))
-    out = ["lang", "source"]
+    weight, out = F.col("n") / (F.col("n") + trusted_rows), ["lang", "source"]
     for m in MEASURES:
-        sketch = F.when(F.col("n") >= least_rows, F.col(m)).otherwise(F.col(f"_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        beyond = reach * (high - low) + SLACK[m]
-        out.append((high + beyond).alias(f"high_{m}"))
+        ends = []
+        for sketch in (m, f"_{m}"):
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            beyond = reach * (high - low) + SLACK[m]
+            ends.append((low - beyond, high + beyond))
+        low, high = (weight * a + (1 - weight) * b for a, b in zip(*ends))
+        out.append(high.alias(f"high_{m}"))
         if m in TWO_SIDED:
-            out.append((low - beyond).alias(f"low_{m}"))
+            out.append(low.alias(f"low_{m}"))
     return both.select(*out)
 
 
@@ -121,7 +127,8 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with their columns as they were.
 
     Needs ``text``, ``lang`` and ``source``. The texts are measured twice, for the
-    thresholds and for the verdicts, which costs less than moving them.
+    thresholds and for the verdicts. The thresholds are stored in between: once their
+    size is known, Spark sends a small table to the texts instead of moving those.
     """
     rows = measured(docs)
-    return judged(rows, thresholds(rows)).where("_kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return judged(rows, stored(thresholds(rows))).where("_kept").select(*[F.col(f"`{c}`") for c in docs.columns])

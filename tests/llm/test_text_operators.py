@@ -15,6 +15,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,19 @@ def test_texts_without_letters_have_no_language(two_languages, odd_docs, no_docs
     assert language_id.keep_identified(no_docs).count() == 0
 
 
+def test_signs_with_marks_are_no_letters(two_languages):
+    model = language_id.train(two_languages)
+    assert {model.predict(text)[0] for text in ("❤️", "123 ⚠️ 45", "", None)} == {"und"}
+
+
+def test_few_or_no_labels(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("bolu rem tikan", "aa"), ("zrk plin vog", "bb"), ("rem bolu", None)])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert language_id.train(docs).langs == ("aa", "bb")
+    with pytest.raises(ValueError):
+        language_id.keep_identified(docs.where("lang is null"))
+
+
 def test_subwords_stay_inside_words():
     assert np.array_equal(np.sort(np.concatenate([language_id.subwords("ab"), language_id.subwords("cd")])),
                           np.sort(language_id.subwords("AB, 12 cd")))
@@ -326,10 +340,11 @@ def test_byte_tokens_match_the_library(odd_docs, no_docs):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PIECES, mergeable_ranks=ranks, special_tokens={})
     coder = byte_bpe.load_ranks(path)
-    for text in [*[r[1] or "" for r in ODD], "a" * 700, " " * 300 + "x", "a  b \n c\n\n d ", "x\0 y"]:
-        ids = coder.encode_all([text])[0]
-        assert ids == library.encode_ordinary(text)
-        assert coder.decode(ids) == text.encode()
+    texts = [*[r[1] or "" for r in ODD], "a" * 70_000, " " * 300 + "x", "a  b \n c\n\n d ", "x\0 y", "a\u3000 b\u00a0c.\nd ", " ", "a,b, \n"]
+    ids, places = coder.encode_all(pa.array(texts))
+    for text, start, end in zip(texts, places, places[1:]):
+        assert ids[start:end].tolist() == library.encode_ordinary(text)
+        assert b"".join(coder.decode(ids[start:end]).to_pylist()) == text.encode()
     found = by_id(byte_bpe.encode_documents(odd_docs, path, with_ids=True))
     for doc_id, text, *_ in ODD:
         assert found[doc_id]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
@@ -389,6 +404,15 @@ def test_repeats_are_limited_more_strictly_where_they_are_rare(spark):
     assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == set(range(250))
 
 
+def test_limits_move_little_as_a_group_grows(spark):
+    def limit(n):
+        rows = [(i, " ".join(four_letter_words(i, 60)), "en", "web") for i in range(300)]
+        rows += [(1000 + i, " ".join(w + "xxxx" for w in four_letter_words(i, 60)), "en", "own") for i in range(n)]
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+        return quality.thresholds(quality.measured(docs)).where("source = 'own'").first()["high_word_length"]
+    assert abs(limit(199) - limit(200)) < 0.1 < abs(limit(40) - limit(200))
+
+
 # WARC
 
 def test_archives_return_every_page(spark, tmp_path):
