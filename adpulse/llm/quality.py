@@ -82,8 +82,8 @@ def thresholds(rows: DataFrame, trusted_rows: int = 200, reach: float = 3.0) ->
     Returns ``lang``, ``source`` (both may be null) and ``high_...`` of every measure and
     ``low_...`` of the two-sided ones.
     """
-    own = rows.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(f"_measures.{m}").alias(m) for m in MEASURES])
+    own = stored(rows.groupBy("lang", "source").agg(  # small, and read twice
+        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(f"_measures.{m}").alias(m) for m in MEASURES]))
     whole = own.groupBy(F.col("lang").alias("_lang")).agg(*[F.kll_merge_agg_double(m).alias(f"_{m}") for m in MEASURES])
     both = own.join(whole, F.col("lang").eqNullSafe(F.col("_lang")))
     weight, out = F.col("n") / (F.col("n") + trusted_rows), ["lang", "source"]
