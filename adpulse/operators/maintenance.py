@@ -89,6 +89,8 @@ TABLES: dict[str, TableSpec] = {s.name: s for s in [
           key=("report_month", "client_id"), partition="report_month"),
     _spec("manager_figures", "file_date date, received_at timestamp_ntz, manager string, active_clients int, turnover decimal(18,2), conversions bigint, updated_at timestamp_ntz, report_month date",
           key=("file_date", "received_at", "manager"), partition="report_month"),
+    _spec("manager_digest", "manager string, day_cost decimal(18,2), week_cost decimal(18,2), month_cost decimal(18,2), problem_sites bigint, updated_at timestamp_ntz, report_date date",
+          key=("report_date", "manager"), partition="report_date"),
     _spec("client_spend_report", "client_name string, total_spent decimal(12,2), generated_at timestamp_ntz"),
     _spec("raw_clients", "id bigint, name string, registration_date date", key=("id",)),
     _spec("raw_orders", "id bigint, client_id bigint, amount decimal(10,2), order_date date", key=("id",)),
@@ -183,6 +185,17 @@ class Warehouse:
         self.ensure(name)
         return self.spark.table(self.table_name(name))
 
+    def query(self, statement: str, **values) -> DataFrame:
+        """Run a SQL statement on the stored tables, named as they are, with values bound to its ``:names``."""
+        for name in TABLES:
+            self.ensure(name)
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(statement, args=values)  # table names are settled here
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
+
     # -- shaping -----------------------------------------------------------
     def conform(self, name: str, df: DataFrame, now=None) -> DataFrame:
         """Order and type columns as the table declares them.
