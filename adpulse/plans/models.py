@@ -198,28 +198,31 @@ def client_spend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ad_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Robust z-scores of each campaign-day's clicks, cost and conversions against the campaign's history.
+    """Robust z-scores of each campaign-day's clicks, cost and conversions against the campaign's history."""
+    return anomaly_scores(FeedHistory(spark, source_dir).ad_facts)
 
-    Centre and spread are the campaign's median and median absolute
-    deviation (approximate medians per campaign, merged map-side); the score
-    is the largest absolute z, and a day is unusual above ``ANOMALY_Z``.
+
+def anomaly_scores(facts: DataFrame) -> DataFrame:
+    """Score each row of the advertising fact by its distance from what is usual for its campaign.
+
+    The centre is the campaign's median and the spread its median absolute deviation
+    (approximate medians, merged map-side). Where over half of the days are alike, the
+    mean absolute deviation takes its place, so that one spike in a steady series stands
+    out. The score is the largest absolute z of the three measures, and a day is unusual
+    above ``ANOMALY_Z``.
     """
-    h = FeedHistory(spark, source_dir)
-    facts = h.ad_facts.select("report_date", "campaign_id", "clicks",
-                              F.col("cost").cast("double").alias("cost"), "conversions")
     measures = ["clicks", "cost", "conversions"]
-    med = facts.groupBy("campaign_id").agg(
-        *[F.percentile_approx(m, 0.5, 1000).cast("double").alias(f"{m}_med") for m in measures])
+    facts = facts.select("report_date", "campaign_id", *[F.col(m).cast("double").alias(m) for m in measures])
+    med = facts.groupBy("campaign_id").agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_med") for m in measures])
     dev = facts.join(med, "campaign_id").select(
         "*", *[F.abs(F.col(m) - F.col(f"{m}_med")).alias(f"{m}_ad") for m in measures])
-    mad = dev.groupBy("campaign_id").agg(
-        *[F.percentile_approx(f"{m}_ad", 0.5, 1000).cast("double").alias(f"{m}_mad")
-          for m in measures])
-    scored = dev.join(mad, "campaign_id").select(
-        "report_date", "campaign_id",
-        *[F.when(F.col(f"{m}_mad") > 0, (F.col(m) - F.col(f"{m}_med"))
-                 / (F.lit(1.4826) * F.col(f"{m}_mad"))).otherwise(F.lit(0.0)).alias(f"{m}_z")
-          for m in measures])
+    spread = dev.groupBy("campaign_id").agg(
+        *[F.percentile_approx(f"{m}_ad", 0.5, 1000).alias(f"{m}_mad") for m in measures],
+        *[F.avg(f"{m}_ad").alias(f"{m}_mean") for m in measures])
+    # Both factors make the spread that of a normal distribution.
+    unit = lambda m: F.when(F.col(f"{m}_mad") > 0, 1.4826 * F.col(f"{m}_mad")).otherwise(1.2533 * F.col(f"{m}_mean"))
+    scored = dev.join(spread, "campaign_id").select("report_date", "campaign_id", *[
+        F.coalesce(F.try_divide(F.col(m) - F.col(f"{m}_med"), unit(m)), F.lit(0.0)).alias(f"{m}_z") for m in measures])
     score = F.greatest(*[F.abs(F.col(f"{m}_z")) for m in measures])
     return scored.withColumn("anomaly_score", score).withColumn(
         "is_anomaly", F.col("anomaly_score") > F.lit(ANOMALY_Z))

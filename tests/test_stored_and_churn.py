@@ -78,3 +78,12 @@ def test_every_delivery_is_recorded(spark):
     wh = Warehouse.create(spark, "outcomes")
     found = checks.feed_delivery_checks(spark, data_dir("sf0.01"), wh).count()
     assert found == wh.read("delivery_log").count() > wh.read("delivery_log").where("rule <> 'ok'").count()
+
+
+def test_a_spike_in_a_steady_series_is_unusual(spark):
+    days = [(dt.date(2026, 1, d), "steady", 10, 5.0 if d != 20 else 900.0, 1) for d in range(1, 29)]
+    days += [(dt.date(2026, 1, d), "flat", 3, 7.0, 0) for d in range(1, 29)]
+    days += [(dt.date(2026, 1, d), "varied", 100 + d % 7, 50.0 + d % 5, d % 3) for d in range(1, 29)]
+    facts = spark.createDataFrame(days, "report_date date, campaign_id string, clicks int, cost double, conversions int")
+    unusual = {(r["report_date"].day, r["campaign_id"]) for r in models.anomaly_scores(facts).where("is_anomaly").collect()}
+    assert unusual == {(20, "steady")}
