@@ -11,17 +11,19 @@ from adpulse.session import new_work_dir
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is identified with an accepted score."""
+    """Documents whose language is identified with an accepted score; null texts and those without letters go.
+
+    An empty table stays empty in this and all other stages."""
     return language_id.keep_identified(docs)
 
 
 def good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules of their language and source."""
+    """Documents that pass the quality rules of their language and source, where null is a value like others."""
     return quality.keep_good(docs)
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; null and empty texts are one group."""
     return simhash.keep_one_of_each(docs, shingle=3, radius=3)
 
 
