@@ -167,7 +167,7 @@ class Warehouse:
         return TABLES[name]
 
     def ensure(self, name: str, recover: bool = False) -> None:
-        """Create the table if absent (S9: ``CREATE TABLE IF NOT EXISTS``)."""
+        """Create the table if absent."""
         if name in self._ready:
             return
         spec = TABLES[name]
@@ -201,7 +201,7 @@ class Warehouse:
         """Order and type columns as the table declares them.
 
         Omitted audit columns get the run time, other omitted columns their
-        declared default or null (M8); columns that are present keep their
+        declared default or null; columns that are present keep their
         values, explicit nulls included.
         """
         spec = TABLES[name]
