@@ -96,6 +96,7 @@ TABLES: dict[str, TableSpec] = {s.name: s for s in [
     _spec("raw_orders", "id bigint, client_id bigint, amount decimal(10,2), order_date date", key=("id",)),
     _spec("ad_quarantine", "file_date date, received_at timestamp_ntz, date string, campaign_id string, impressions string, clicks string, cost string, conversions string, reason string"),
     _spec("rejected_deliveries", "feed string, feed_date date, received_at timestamp_ntz, rule string, recorded_at timestamp_ntz"),
+    _spec("misfit_lines", "feed string, feed_date date, received_at timestamp_ntz, fields int, line string, recorded_at timestamp_ntz"),
     _spec("load_counts", "target string, feed_date date, received_at timestamp_ntz, lines_read bigint, lines_loadable bigint, rows_written bigint, recorded_at timestamp_ntz"),
     _spec("run_log", "run_date date, status string, detail string, finished_at timestamp_ntz"),
     _spec("platform_spend", "platform string, cost decimal(18,2), clicks bigint, updated_at timestamp_ntz, report_date date",
