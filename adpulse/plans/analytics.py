@@ -9,7 +9,7 @@ are only ever partitioned by a campaign, client, website or platform series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.rounding import half_away_div, mean_decimal_rounded, ratio_rounded, to_money
@@ -349,3 +349,28 @@ def manager_handover_finance(spark: SparkSession, source_dir: str,
         to_money(F.sum("day")).alias("day_turnover"),
         to_money(F.sum("day") * F.lit(marts.COMMISSION_RATE).cast("decimal(3,2)")).alias("day_commission"),
         to_money(F.sum("mart")).alias("mart_turnover"))
+
+
+def incident_conversion_loss(spark: SparkSession, source_dir: str,
+                             warehouse: Warehouse | None = None) -> DataFrame:
+    """Per client: conversions on days its site had errors, beside those its campaigns' other days lead to expect.
+
+    A campaign is expected to convert clicks as it does on days without errors. One that never had
+    clicks on such days, or no problem day, tells nothing and is left out.
+    """
+    h = FeedHistory(spark, source_dir, warehouse)
+    sites = h.site_facts.select("client_id", F.col("check_date").alias("report_date"),
+                                (F.col("server_errors") > 0).alias("problem"))
+    days = h.ad_facts.join(_campaign_attrs(h, "client_id"), "campaign_id").join(sites, ["client_id", "report_date"])
+
+    def total(measure: str, problem: bool) -> Column:
+        return F.sum(F.when(F.col("problem") == F.lit(problem), F.col(measure)).otherwise(0))
+
+    campaigns = days.groupBy("client_id", "campaign_id").agg(
+        F.count_if("problem").alias("problem_days"), total("clicks", True).alias("clicks"),
+        total("conversions", True).alias("conversions"), total("clicks", False).alias("clean_clicks"),
+        total("conversions", False).alias("clean_conversions")).where("problem_days > 0 AND clean_clicks > 0")
+    expected = F.col("clicks").cast("double") * F.col("clean_conversions") / F.col("clean_clicks")
+    return campaigns.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("campaigns"), F.sum("clicks").alias("clicks"),
+        F.sum("conversions").alias("conversions"), F.sum(expected).alias("expected_conversions"))

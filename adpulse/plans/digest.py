@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.parsing import parse_decimal, parse_int
 from adpulse.operators.maintenance import Warehouse
-from adpulse.plans import dimensions, loads
+from adpulse.plans import loads
 from adpulse.plans.history import FeedHistory
 from adpulse.session import new_work_dir
 from adpulse.sources import generate
@@ -50,10 +50,7 @@ def manager_daily_digest(spark: SparkSession, source_dir: str, run_date: dt.date
     """
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(run_date)
     if warehouse is None:
-        warehouse = Warehouse.create(spark, "digest")
-        for load in (dimensions.client_dimension_sync, dimensions.campaign_dimension_sync, loads.ad_fact_history,
-                     loads.site_fact_history):
-            load(spark, source_dir, warehouse=warehouse)
+        warehouse = loads.loaded_warehouse(spark, source_dir, "digest")
     warehouse.replace_partitions("manager_digest", warehouse.query(statement, run_date=day), [day])
     return warehouse.read("manager_digest").where(F.col("report_date") == F.lit(day)).select(
         "report_date", "manager", "day_cost", "week_cost", "month_cost", "problem_sites")

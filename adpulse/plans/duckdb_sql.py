@@ -313,3 +313,56 @@ FROM k WHERE kind IS NOT NULL GROUP BY 1, 2
 ORPHAN_CAMPAIGNS_SQL = _HISTORY + """
 SELECT snapshot_date, received_at, id, client_id FROM cm_lines WHERE unknown_parent
 """
+
+CLIENT_RFM_SCORES_SQL = """
+WITH c AS (
+  SELECT o.client_id, r.name AS client_name, max(o.order_date) AS last_order, count(*) AS orders, sum(o.amount) AS total
+  FROM raw_orders o JOIN raw_clients r ON r.id = o.client_id
+  WHERE o.order_date IS NOT NULL AND o.amount IS NOT NULL GROUP BY 1, 2),
+b AS (
+  SELECT *, count(*) OVER () AS n, rank() OVER (ORDER BY last_order DESC) - 1 AS later,
+         rank() OVER (ORDER BY orders DESC) - 1 AS busier, rank() OVER (ORDER BY total DESC) - 1 AS larger FROM c)
+SELECT client_id, client_name, CAST(date_diff('day', last_order, (SELECT max(last_order) FROM c)) AS INTEGER) AS recency_days,
+       orders, CAST(total AS DECIMAL(18,2)) AS total_amount, CAST(5 - 5 * later // n AS INTEGER) AS recency_score,
+       CAST(5 - 5 * busier // n AS INTEGER) AS orders_score, CAST(5 - 5 * larger // n AS INTEGER) AS amount_score
+FROM b
+"""
+
+INCIDENT_CONVERSION_LOSS_SQL = _HISTORY + """
+, d AS (
+  SELECT m.client_id, f.campaign_id, f.clicks, f.conversions, s.server_errors > 0 AS problem
+  FROM ad_fact f JOIN cm_dim m ON f.campaign_id = m.id
+  JOIN st_fact s ON s.client_id = m.client_id AND s.check_date = f.report_date),
+k AS (
+  SELECT client_id, campaign_id, sum(clicks) FILTER (problem) AS clicks, sum(conversions) FILTER (problem) AS conversions,
+         sum(clicks) FILTER (NOT problem) AS clean_clicks, sum(conversions) FILTER (NOT problem) AS clean_conversions
+  FROM d GROUP BY 1, 2)
+SELECT client_id, count(*) AS campaigns, CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(conversions) AS BIGINT) AS conversions,
+       sum(CAST(clicks AS DOUBLE) * clean_conversions / clean_clicks) AS expected_conversions
+FROM k WHERE clicks IS NOT NULL AND clean_clicks > 0 GROUP BY 1
+"""
+
+DROPPED_FACT_RECOVERY_SQL = _HISTORY + r"""
+, left_out AS (
+  SELECT f.*, trim(f.date, ' ') AS day FROM ad_stat_feed f JOIN ad_chosen c USING (file_date, received_at)
+  WHERE NOT (coalesce(f.date = strftime(f.file_date, '%Y-%m-%d'), false)
+             AND EXISTS (SELECT 1 FROM cm_dim d WHERE d.id = f.campaign_id AND d.first_seen <= f.file_date))),
+typed AS (
+  SELECT file_date, campaign_id,
+         CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN TRY_CAST(
+           split_part(day, '-', 1) || '-' || lpad(split_part(day, '-', 2), 2, '0')
+           || '-' || lpad(split_part(day, '-', 3), 2, '0') AS DATE) END AS report_date,
+         CASE WHEN regexp_full_match(impressions, '-?[0-9]+') THEN TRY_CAST(impressions AS INTEGER) END AS impressions,
+         CASE WHEN regexp_full_match(clicks, '-?[0-9]+') THEN TRY_CAST(clicks AS INTEGER) END AS clicks,
+         CASE WHEN regexp_full_match(cost, '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(cost AS DECIMAL(18,2)) END AS cost,
+         CASE WHEN regexp_full_match(conversions, '-?[0-9]+') THEN TRY_CAST(conversions AS INTEGER) END AS conversions
+  FROM left_out),
+ranked AS (
+  SELECT t.*, rank() OVER (PARTITION BY report_date, campaign_id ORDER BY file_date DESC) AS age,
+         count(*) OVER (PARTITION BY report_date, campaign_id, file_date) AS lines
+  FROM typed t JOIN cm_dim d ON d.id = t.campaign_id
+  WHERE report_date <= file_date AND impressions IS NOT NULL AND clicks IS NOT NULL AND cost IS NOT NULL
+    AND conversions IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM ad_fact f WHERE f.report_date = t.report_date AND f.campaign_id = t.campaign_id))
+SELECT report_date, campaign_id, impressions, clicks, cost, conversions, file_date FROM ranked WHERE age = 1 AND lines = 1
+"""

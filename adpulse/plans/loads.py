@@ -11,7 +11,7 @@ from adpulse.operators.facts import AD_MEASURES
 from adpulse.operators.maintenance import Warehouse
 from adpulse.operators.quality import assert_unique
 from adpulse.plans import marts
-from adpulse.plans.dimensions import rejected_of
+from adpulse.plans.dimensions import campaign_dimension_sync, client_dimension_sync, rejected_of
 from adpulse.plans.history import FeedHistory
 from adpulse.session import new_work_dir, stored
 from adpulse.sources.csv_io import read_csv_dir, write_csv_by_day
@@ -52,6 +52,14 @@ def site_fact_history(spark: SparkSession, source_dir: str,
     return wh.read("fact_site_health").select(*SITE_FACT_COLS)
 
 
+def loaded_warehouse(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
+    """A new warehouse holding both dimensions and both facts as all deliveries leave them."""
+    wh = Warehouse.create(spark, label)
+    for load in (client_dimension_sync, campaign_dimension_sync, ad_fact_history, site_fact_history):
+        load(spark, source_dir, warehouse=wh)
+    return wh
+
+
 def fact_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """A stable 64-bit id for every advertising fact row, from its natural key alone."""
     h = FeedHistory(spark, source_dir)
