@@ -72,7 +72,7 @@ def daily_mart_rerun(spark: SparkSession, source_dir: str,
     lines = (h.ad_marked.where("loadable")
              .join(F.broadcast(accepted), ["file_date", "received_at"], "left_semi")
              .select("file_date", "received_at", "campaign_id",
-                     *[parse(F.col(m)).alias(m) for m, parse in AD_MEASURES.items()])
+                     *[F.col(f"t_{m}").alias(m) for m in AD_MEASURES])
              .withColumn("run_on", F.to_date("received_at")))
     with_platform = snap.lookup_as_of(lines, "campaign_id", "run_on", h.campaign_intervals,
                                       "id", ["platform"])

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.operators import distinct
-from adpulse.operators.facts import AD_MEASURES
 from adpulse.operators.maintenance import Warehouse
 from adpulse.plans import marts
 from adpulse.plans.history import DAILY_COLS, FeedHistory
@@ -26,7 +25,7 @@ def delivered_sums(h: FeedHistory) -> tuple[DataFrame, DataFrame]:
     deliveries = h.ad_outcomes.where("accepted").select(*DAILY_COLS)
     lines = h.ad_marked.where("loadable").join(F.broadcast(deliveries), DAILY_COLS, "left_semi")
     sums = lines.groupBy(*DAILY_COLS, "campaign_id").agg(
-        *[F.sum(AD_MEASURES[name](F.col(name))).alias(name) for name in ("cost", "conversions")])
+        *[F.sum(f"t_{name}").alias(name) for name in ("cost", "conversions")])
     owners = h.campaign_dimension.select(F.col("id").alias("campaign_id"), "client_id")
     return deliveries, sums.join(owners, "campaign_id").where("client_id is not null").groupBy(*DAILY_COLS, "client_id").agg(
         F.sum("cost").alias("cost"), F.sum("conversions").alias("conversions"))

@@ -40,8 +40,8 @@ def _apply_daily(h: FeedHistory, wh: Warehouse, lines: DataFrame, spec, members:
 
     Returns the per-delivery outcomes of this set of deliveries.
     """
-    marked = fx.mark_loadable(lines, "file_date", key, members).persist()
-    outcomes = fx.daily_outcomes(marked, "file_date", key, measures).cache()
+    marked = fx.mark_loadable(lines, "file_date", key, members, measures).persist()
+    outcomes = fx.daily_outcomes(marked, "file_date", key).cache()
     chosen = fx.last_accepted(outcomes, "file_date")
     days = [r[0] for r in chosen.select("file_date").collect()]
     if days:
@@ -147,14 +147,13 @@ def site_alert_stream_run(spark: SparkSession, stream: DataFrame, source_dir: st
     members = h.client_first_seen
 
     def consume(lines: DataFrame) -> None:
-        marked = fx.mark_loadable(lines, "file_date", "client_id", members).persist()
-        outcomes = fx.daily_outcomes(marked, "file_date", "client_id", fx.SITE_MEASURES).persist()
+        marked = fx.mark_loadable(lines, "file_date", "client_id", members, fx.SITE_MEASURES).persist()
+        outcomes = fx.daily_outcomes(marked, "file_date", "client_id").persist()
         accepted = outcomes.where("accepted").select("file_date", "received_at")
         applied = (marked.where("loadable")
                    .join(F.broadcast(accepted), ["file_date", "received_at"], "left_semi")
                    .select("file_date", "received_at", "client_id",
-                           fx.SITE_MEASURES["server_errors"](F.col("server_errors"))
-                           .alias("server_errors")))
+                           F.col("t_server_errors").alias("server_errors")))
         with_site = snap.lookup_as_of(applied, "client_id", "file_date", h.client_intervals,
                                       "id", ["website"])
         per_delivery = with_site.groupBy("file_date", "received_at", "website").agg(
