@@ -17,3 +17,15 @@ def test_deliveries_are_validated_once(spark):
     for outcomes in (h.client_outcomes, h.campaign_outcomes, h.ad_outcomes, h.site_outcomes):
         assert not [file for file in outcomes.inputFiles() if "_feed.parquet" in file]
         assert [r["rule"] for r in outcomes.collect()] == ["ok"]
+
+
+def test_unchanged_snapshots_add_no_date_range(spark):
+    rows = feeds.RUN1_CLIENTS
+    renamed = [("C1", "Omega", *rows[0][2:]), *rows[1:]]
+    listed = [line for day, clients in ((8, rows), (9, rows), (10, renamed), (11, renamed))
+              for line in feeds.clients(f"2026-01-{day:02d}", f"2026-01-{day:02d} 06:00:00", clients)]
+    h = FeedHistory(spark, feeds.write_feeds(spark, feeds.run1_tables() | {"client_feed": listed}))
+    found = sorted((r["id"], r["name"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day)
+                   for r in h.client_intervals.collect())
+    assert found == [("C1", "Alpha", 8, 10), ("C1", "Omega", 10, None), ("C2", "Beta", 8, None),
+                     ("C3", "Gamma", 8, None), ("C4", "Delta", 8, None)]
