@@ -1,13 +1,12 @@
 """Exact, reproducible samples of a fixed size per group.
 
-Every row gets a pseudo-random 32-bit score hashed from the group's seed and
-the row key, so the sample depends only on the seed and the rows, never on
-partitioning. Rows are ordered by (score, key) and the first ``m`` of each
-group are kept. Instead of sorting a whole group in one task, rows are
-counted per (group, score bucket); whole buckets below the cut are kept and
-only the one bucket that straddles the cut is ranked. The bucket tables have
-at most ``2**BUCKET_BITS`` rows per group, whatever the group's size, and are
-broadcast.
+Every row gets a pseudo-random score of eight hexadecimal digits, hashed from
+the group's seed and the row key, so the sample depends only on the seed and the
+rows, never on partitioning. Rows are ordered by (score, key) and the first ``m``
+of each group are kept. Instead of sorting a whole group in one task, rows are
+counted per (group, first digits of the score); what lies below the bucket that
+holds the cut is kept and only that bucket is ranked. Whatever a group's size,
+one row of it is broadcast.
 """
 
 from __future__ import annotations
@@ -15,26 +14,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 10
+from adpulse.session import stored
 
+#: Leading digits of the score that name a bucket; each one more makes 16 times as many.
+BUCKET_DIGITS = 2
 
-def exact_sample(rows: DataFrame, group_col: str, key_col: str, sizes: DataFrame) -> DataFrame:
-    """Keep exactly ``sizes.m`` rows of each group (``sizes``: group_col, m)."""
-    digest = F.md5(F.concat_ws("|", F.col(group_col).cast("string"), F.col(key_col).cast("string")))
-    score = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
-    scored = rows.withColumn("_score", score).withColumn(
-        "_bucket", F.shiftright(F.col("_score"), 32 - BUCKET_BITS))
+
+def exact_sample(rows: DataFrame, group_col: str, key_col: str, sizes: DataFrame, seed_col: str | None = None) -> DataFrame:
+    """Keep exactly ``sizes.m`` rows of each group (``sizes``: group_col, m).
+
+    ``seed_col`` holds the group as text, for callers that have it at hand. Every row is hashed once and
+    stored with its bucket; only rows in the bucket of the cut are hashed again.
+    """
+    seed = F.col(group_col).cast("string") if seed_col is None else F.col(seed_col)
+    score = F.substring(F.md5(F.concat_ws("|", seed, F.col(key_col).cast("string"))), 1, 8)
+    scored = stored(rows.withColumn("_bucket", F.substring(score, 1, BUCKET_DIGITS)))
     counts = scored.groupBy(group_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(group_col).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_upto", F.sum("_n").over(w)).join(sizes, group_col, "inner")
-    cum = cum.withColumn("_before", F.col("_upto") - F.col("_n"))
-    whole = cum.where(F.col("_upto") <= F.col("m")).select(group_col, "_bucket")
-    edge = cum.where((F.col("_before") < F.col("m")) & (F.col("_upto") > F.col("m"))).select(
-        group_col, "_bucket", (F.col("m") - F.col("_before")).alias("_take"))
-    keep_whole = scored.join(F.broadcast(whole), [group_col, "_bucket"], "left_semi")
-    in_edge = scored.join(F.broadcast(edge), [group_col, "_bucket"], "inner")
-    rank = F.row_number().over(Window.partitionBy(group_col, "_bucket").orderBy("_score", key_col))
-    keep_edge = in_edge.withColumn("_r", rank).where(F.col("_r") <= F.col("_take"))
-    cols = rows.columns
-    return keep_whole.select(*cols).unionByName(keep_edge.select(*cols))
+    before = Window.partitionBy(group_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("m") - F.coalesce(F.sum("_n").over(before), F.lit(0))
+    cuts = stored(counts.join(F.broadcast(sizes), group_col).withColumn("_take", left).where("_take > 0")
+                  .groupBy(group_col).agg(F.max_by(F.struct(F.col("_bucket").alias("_last"), "_take"), "_bucket").alias("_cut"))
+                  .select(group_col, "_cut.*"))
+    near = scored.join(F.broadcast(cuts), group_col)
+    rank = F.row_number().over(Window.partitionBy(group_col).orderBy("_score", key_col))
+    edge = (near.where(F.col("_bucket") == F.col("_last")).withColumn("_score", score)
+            .withColumn("_rank", rank).where(F.col("_rank") <= F.col("_take")))
+    return near.where(F.col("_bucket") < F.col("_last")).select(*rows.columns).unionByName(edge.select(*rows.columns))

@@ -12,7 +12,7 @@ from adpulse.operators.maintenance import Warehouse
 from adpulse.operators.ratios import Ratio, ratio_means
 from adpulse.operators.sampling import exact_sample
 from adpulse.plans import marts
-from adpulse.plans.daily import FIRST_RUN, LAST_RUN
+from adpulse.plans.daily import FIRST_RUN, LAST_RUN, run_days
 from adpulse.plans.history import FeedHistory
 
 #: Fraction of the campaign dimension sampled each run date.
@@ -29,14 +29,17 @@ def exact_campaign_sample(spark: SparkSession, source_dir: str, start=FIRST_RUN,
     """
     h = FeedHistory(spark, source_dir)
     first_day, last_day = (F.lit(day).cast("date") for day in (start, end))
-    spans = h.campaign_first_seen.where(F.col("first_seen") <= last_day).select(
-        F.col("id").alias("campaign_id"),
-        F.explode(F.sequence(F.greatest(F.col("first_seen"), first_day), last_day,
-                             F.expr("INTERVAL 1 DAY"))).alias("run_date"))
-    sizes = spans.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).select(
-        "run_date", F.floor((F.col("n") * SAMPLE_FRACTION_TENTHS * 2 + 10) / 20).cast("long")
-        .alias("m"))
-    return exact_sample(spans, "run_date", "campaign_id", sizes).select("run_date", "campaign_id")
+    run_dates = F.explode(F.sequence(F.greatest("first_seen", first_day), last_day, F.expr("INTERVAL 1 DAY"))).alias("run_date")
+    known = h.campaign_first_seen.where(F.col("first_seen") <= last_day)
+    sizes = (known.groupBy("first_seen").agg(F.count(F.lit(1)).alias("n")).select("n", run_dates)
+             .groupBy("run_date").agg(F.sum("n").alias("n")).select(
+                 "run_date", F.floor((F.col("n") * SAMPLE_FRACTION_TENTHS * 2 + 10) / 20).cast("long").alias("m")))
+    # A campaign becomes a row for each run date, so the short list is spread over all cores first.
+    days = F.array(*[F.struct(F.lit(day).alias("run_date"), F.lit(str(day)).alias("seed")) for day in run_days(start, end)])
+    spans = (known.repartition(4 * spark.sparkContext.defaultParallelism)
+             .select(F.col("id").alias("campaign_id"), "first_seen", F.explode(days).alias("day"))
+             .where(F.col("first_seen") <= F.col("day.run_date")).select("campaign_id", "day.*"))
+    return exact_sample(spans, "run_date", "campaign_id", sizes, "seed").select("run_date", "campaign_id")
 
 
 def cpl_outlier_trim(spark: SparkSession, source_dir: str, sigmas: float = 3.0) -> DataFrame:

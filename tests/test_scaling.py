@@ -29,3 +29,11 @@ def test_unchanged_snapshots_add_no_date_range(spark):
                    for r in h.client_intervals.collect())
     assert found == [("C1", "Alpha", 8, 10), ("C1", "Omega", 10, None), ("C2", "Beta", 8, None),
                      ("C3", "Gamma", 8, None), ("C4", "Delta", 8, None)]
+
+
+def test_a_sample_may_bring_its_seed_as_text(spark):
+    rows = spark.range(2000).select(F.lit(dt.date(2026, 1, 8)).alias("g"), F.lit("2026-01-08").alias("seed"), F.col("id").alias("k"))
+    sizes = spark.createDataFrame([(dt.date(2026, 1, 8), 1500)], "g date, m long")
+    seeded = {r["k"] for r in exact_sample(rows, "g", "k", sizes, "seed").collect()}
+    assert len(seeded) == 1500
+    assert seeded == {r["k"] for r in exact_sample(rows.drop("seed"), "g", "k", sizes).collect()}
