@@ -37,3 +37,15 @@ def test_a_sample_may_bring_its_seed_as_text(spark):
     seeded = {r["k"] for r in exact_sample(rows, "g", "k", sizes, "seed").collect()}
     assert len(seeded) == 1500
     assert seeded == {r["k"] for r in exact_sample(rows.drop("seed"), "g", "k", sizes).collect()}
+
+
+def test_a_day_is_stored_in_few_files(spark):
+    wh = Warehouse.create(spark, "few-files")
+    rows = spark.range(0, 640, 1, 32).select(
+        F.col("id").cast("string").alias("client_id"), F.date_add(F.lit(dt.date(2026, 1, 1)), (F.col("id") % 4).cast("int")).alias("check_date"))
+    wh.replace_partitions("fact_site_health", rows, [dt.date(2026, 1, day) for day in range(1, 6)])
+    stored = wh.read("fact_site_health")
+    assert stored.count() == 640
+    assert len(stored.inputFiles()) <= 8
+    wh.replace_partitions("fact_site_health", rows.where("check_date > '2026-01-01'"), [dt.date(2026, 1, 1), dt.date(2026, 1, 2)])
+    assert wh.read("fact_site_health").where("check_date = '2026-01-01'").isEmpty()
