@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from adpulse.operators.maintenance import Warehouse
 from adpulse.operators.sampling import exact_sample
 from adpulse.plans.history import FeedHistory
+from adpulse.session import small_tasks
 from tests import feeds
 
 
@@ -49,3 +50,24 @@ def test_a_day_is_stored_in_few_files(spark):
     assert len(stored.inputFiles()) <= 8
     wh.replace_partitions("fact_site_health", rows.where("check_date > '2026-01-01'"), [dt.date(2026, 1, 1), dt.date(2026, 1, 2)])
     assert wh.read("fact_site_health").where("check_date = '2026-01-01'").isEmpty()
+
+
+def test_small_tasks_keep_smaller_sizes_and_restore_the_settings(spark):
+    files, shuffle = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = {key: spark.conf.get(key) for key in (files, shuffle)}
+    try:
+        spark.conf.set(files, "1m")
+        spark.conf.set(shuffle, "64MB")
+        with small_tasks(spark):
+            assert (spark.conf.get(files), spark.conf.get(shuffle)) == (str(2 ** 20), str(2 ** 23))
+        assert (spark.conf.get(files), spark.conf.get(shuffle)) == ("1m", "64MB")
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_staged_lines_do_not_keep_the_files_of_their_source(spark):
+    wh = Warehouse.create(spark, "even-files")
+    wh.overwrite_direct("stg_clients", spark.range(0, 640, 1, 32).select(F.col("id").cast("string")))
+    assert wh.read("stg_clients").count() == 640
+    assert len(wh.read("stg_clients").inputFiles()) <= 8
