@@ -72,7 +72,7 @@ def daily_mart_rerun(spark: SparkSession, source_dir: str,
     """
     h = FeedHistory(spark, source_dir)
     accepted = h.ad_outcomes.where("accepted").select("file_date", "received_at")
-    lines = (h.ad_marked.where("loadable")
+    lines = (h.ad_typed.where("loadable")
              .join(F.broadcast(accepted), ["file_date", "received_at"], "left_semi")
              .select("file_date", "received_at", "campaign_id",
                      *[F.col(f"t_{m}").alias(m) for m in AD_MEASURES])

@@ -23,7 +23,7 @@ _SUMS = ["cost", "conversions", "days"]
 def delivered_sums(h: FeedHistory) -> tuple[DataFrame, DataFrame]:
     """Accepted advertising deliveries, and each one's sums per client of the campaigns it reports."""
     deliveries = h.ad_outcomes.where("accepted").select(*DAILY_COLS)
-    lines = h.ad_marked.where("loadable").join(F.broadcast(deliveries), DAILY_COLS, "left_semi")
+    lines = h.ad_typed.where("loadable").join(F.broadcast(deliveries), DAILY_COLS, "left_semi")
     sums = lines.groupBy(*DAILY_COLS, "campaign_id").agg(
         *[F.sum(f"t_{name}").alias(name) for name in ("cost", "conversions")])
     owners = h.campaign_dimension.select(F.col("id").alias("campaign_id"), "client_id")

@@ -71,3 +71,10 @@ def test_staged_lines_do_not_keep_the_files_of_their_source(spark):
     wh.overwrite_direct("stg_clients", spark.range(0, 640, 1, 32).select(F.col("id").cast("string")))
     assert wh.read("stg_clients").count() == 640
     assert len(wh.read("stg_clients").inputFiles()) <= 8
+
+
+def test_lines_are_parsed_once_for_all_uses_of_the_facts(spark):
+    h = FeedHistory(spark, feeds.write_feeds(spark, feeds.run1_tables()))
+    for facts in (h.ad_facts, h.site_facts):
+        assert not [file for file in facts.inputFiles() if "_feed.parquet" in file]
+        assert not facts.isEmpty()
