@@ -104,23 +104,29 @@ def iterative_trim(values: DataFrame, group_cols: list[str], value_col: str,
     """Repeatedly drop values more than ``sigmas`` population deviations from their group mean.
 
     Every pass computes each group's mean and deviation over its kept values
-    and drops the outliers. A group is done when a pass drops nothing from it; later
-    passes read only the other groups. Returns the values with ``kept`` and
-    ``dropped_in``, the pass that dropped them.
+    and drops the outliers; a group is done when a pass drops nothing from it. What a pass
+    keeps lies between two values, so the values are stored once and each pass only reads
+    them beside a table with one row per group, which is broadcast. Returns the values with
+    ``kept`` and ``dropped_in``, the pass that dropped them.
     """
-    state = stored(values.withColumn("kept", F.lit(True)).withColumn("dropped_in", F.lit(None).cast("int")))
-    done, by_group = [], lambda rows, groups, how: rows.join(
-        groups.withColumnsRenamed({c: f"_group_{c}" for c in group_cols}),
-        [F.col(c).eqNullSafe(F.col(f"_group_{c}")) for c in group_cols], how)
+    rows, x = stored(values), F.col(value_col)
+    same = [F.col(c).eqNullSafe(F.col(f"_group_{c}")) for c in group_cols]
+    keys = {c: f"_group_{c}" for c in group_cols}
+    figures = [F.count(x).alias("_rows"), F.min(x).alias("_low"), F.max(x).alias("_high"), F.avg(x).alias("_m"),
+               F.stddev_pop(x).alias("_s")]
+    groups, spans = stored(rows.where(x.isNotNull()).groupBy(*group_cols).agg(*figures).withColumnsRenamed(keys)), []
     for n in count(1):
-        stats = (state.where("kept").groupBy(*group_cols)
-                 .agg(F.avg(value_col).alias("_m"), F.stddev_pop(value_col).alias("_s")))
-        out = F.col("kept") & F.coalesce(F.abs(F.col(value_col) - F.col("_m")) > F.lit(sigmas) * F.col("_s"), F.lit(False))
-        state = stored(by_group(state, stats, "left").withColumn("_out", out).select(
-            *[c for c in state.columns if c not in ("kept", "dropped_in")], (F.col("kept") & ~F.col("_out")).alias("kept"),
-            F.when(F.col("_out"), F.lit(n)).otherwise(F.col("dropped_in")).alias("dropped_in")))
-        changed = stored(state.where(F.col("dropped_in") == n).select(*group_cols).distinct())
-        done.append(by_group(state, changed, "left_anti"))
-        if changed.isEmpty():
-            return reduce(DataFrame.unionByName, done)
-        state = by_group(state, changed, "left_semi")
+        near = x.between(F.col("_low"), F.col("_high")) & (F.abs(x - F.col("_m")) <= F.lit(sigmas) * F.col("_s"))
+        left = rows.join(F.broadcast(groups), same).where(near).groupBy(*group_cols).agg(*figures)
+        before = groups.select(*keys.values(), F.col("_rows").alias("_before"))
+        groups = stored(before.join(left, same, "left").where(F.coalesce("_rows", F.lit(0)) < F.col("_before")).select(
+            *keys.values(), F.coalesce("_rows", F.lit(0)).alias("_rows"), "_low", "_high", "_m", "_s"))
+        if groups.isEmpty():
+            break
+        spans.append(groups.select(*keys.values(), F.struct(F.lit(n).alias("n"), "_low", "_high").alias("_span")))
+    if not spans:
+        return rows.withColumns({"kept": F.lit(True), "dropped_in": F.lit(None).cast("int")})
+    limits = reduce(DataFrame.unionAll, spans).groupBy(*keys.values()).agg(F.sort_array(F.collect_list("_span")).alias("_spans"))
+    outside = F.filter("_spans", lambda s: x.isNotNull() & ~F.coalesce(x.between(s["_low"], s["_high"]), F.lit(False)))
+    dropped = rows.join(F.broadcast(stored(limits)), same, "left").withColumn("dropped_in", F.get(outside, F.lit(0))["n"])
+    return dropped.select(*rows.columns, F.col("dropped_in").isNull().alias("kept"), "dropped_in")

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from adpulse.operators.iterative import iterative_trim
 from adpulse.operators.maintenance import Warehouse
 from adpulse.operators.sampling import exact_sample
 from adpulse.plans.history import FeedHistory
@@ -78,3 +79,19 @@ def test_lines_are_parsed_once_for_all_uses_of_the_facts(spark):
     for facts in (h.ad_facts, h.site_facts):
         assert not [file for file in facts.inputFiles() if "_feed.parquet" in file]
         assert not facts.isEmpty()
+
+
+def test_trimming_reads_values_that_are_stored_once(spark):
+    values = [("a", float(i % 7)) for i in range(200)] + [("a", 10.0 ** n) for n in range(2, 7)] + [("a", None), ("b", None)]
+    state = iterative_trim(spark.createDataFrame(values, "g string, x double"), ["g"], "x")
+    assert len({file.rsplit("/", 2)[1] for file in state.inputFiles()}) == 2  # the values, and the limits of each pass
+    rows = state.collect()
+    assert len(rows) == len(values)
+    assert sorted(r["x"] for r in rows if not r["kept"]) == [10.0 ** n for n in range(2, 7)]
+    assert max(r["dropped_in"] or 0 for r in rows) > 2
+
+
+def test_a_pass_may_drop_a_whole_group(spark):
+    rows = iterative_trim(spark.createDataFrame([("a", 0.0), ("a", 2.0), ("b", 1.0)], "g string, x double"), ["g"], "x", 0.5).collect()
+    assert sorted((r["g"], r["x"], r["kept"], r["dropped_in"]) for r in rows) == [
+        ("a", 0.0, False, 1), ("a", 2.0, False, 1), ("b", 1.0, True, None)]
