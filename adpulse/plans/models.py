@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from adpulse.plans import marts
 from adpulse.plans.history import FeedHistory
+from adpulse.session import stored
 
 #: Days of history behind each recent-activity feature.
 HISTORY_DAYS = 7
@@ -46,12 +47,12 @@ def conversion_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("platform", F.lit("(none)")).alias("platform"),
         F.coalesce("type", F.lit("(none)")).alias("type"))
     by_campaign = Window.partitionBy("campaign_id").orderBy("report_date")
-    feats = days.select(
+    feats = stored(days.select(  # read for each stage of the model and for the scores
         "*", _trailing("conversions", "campaign_id", "report_date").alias("conv_mean"),
         _trailing("clicks", "campaign_id", "report_date").alias("click_mean"),
         F.lead("conversions").over(by_campaign).alias("next_conv"),
         F.lead("report_date").over(by_campaign).alias("next_date"),
-        F.row_number().over(by_campaign.orderBy(F.desc("report_date"))).alias("recency"))
+        F.row_number().over(by_campaign.orderBy(F.desc("report_date"))).alias("recency")))
     train = feats.where(F.col("next_date") == F.date_add("report_date", 1)).withColumn(
         "label", F.col("next_conv").cast("double"))
     latest = feats.where("recency = 1")
