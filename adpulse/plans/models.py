@@ -96,7 +96,7 @@ def incident_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
         site["check_date"], F.coalesce(site["website"], F.lit("(none)")).alias("website"),
         "avg_load_time", "total_errors", "uptime")
     by_site = Window.partitionBy("website").orderBy("check_date")
-    feats = days.select(
+    feats = stored(days.select(  # read for the outcomes, the fit and the scores
         "*", _trailing("avg_load_time", "website", "check_date").alias("load_mean"),
         _trailing("uptime", "website", "check_date").alias("uptime_mean"),
         F.avg((F.col("total_errors") > 0).cast("double")).over(
@@ -104,7 +104,7 @@ def incident_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
             .rangeBetween(-(HISTORY_DAYS - 1), 0)).alias("error_share"),
         F.lead("total_errors").over(by_site).alias("next_errors"),
         F.lead("check_date").over(by_site).alias("next_date"),
-        F.row_number().over(by_site.orderBy(F.desc("check_date"))).alias("recency"))
+        F.row_number().over(by_site.orderBy(F.desc("check_date"))).alias("recency")))
     train = feats.where(F.col("next_date") == F.date_add("check_date", 1)).withColumn(
         "label", (F.col("next_errors") > 0).cast("double"))
     risk = _probability(train, ["load_mean", "uptime_mean", "error_share", "total_errors"])
