@@ -6,11 +6,13 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +107,28 @@ def test_counts_of_all_texts(spark, no_docs, tokenizer_file):
     assert token_counts.count_tokens(no_docs, tokenizer_file, 2048).count() == 0
 
 
+def test_short_texts_are_counted_word_by_word_as_whole(tokenizer_file):
+    rng = random.Random(7)
+    parts = ["the", "Don't", "end.", "a,b", "é", "é", "́", "'s", "İ", "ß", "漢字", "ᄀ", "ᅡ", "<|endoftext|>", "<|EndOf", "12",
+             " ", "  ", "\n", "\t", "\u00a0", "\u2028", "\x01", "\x85", "!?", ";", "\u0338"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
+    coder = token_counts.LongTextEncoder(tokenizer_file)
+    whole = [len(t) for t in coder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert coder.count(pa.array(texts)).tolist() == whole
+    learned = len(coder.words.known)
+    assert coder.count(pa.array(texts * 2)).tolist() == whole * 2 and len(coder.words.known) == learned  # nothing is encoded again
+
+
+def test_tokenizers_that_join_words_get_whole_texts(tokenizer_file, tmp_path):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        settings = json.load(file)
+    settings["pre_tokenizer"] = settings["pre_tokenizer"]["pretokenizers"][1]
+    (joining := tmp_path / "joining.json").write_text(json.dumps(settings), encoding="utf-8")
+    coder, texts = token_counts.LongTextEncoder(str(joining)), ["a b", "the end. the end", ""]
+    assert coder.words is None
+    assert coder.count(pa.array(texts)).tolist() == [len(coder.tokenizer.encode(t, add_special_tokens=False)) for t in texts]
+
+
 # Manifests
 
 def sha(*parts):
