@@ -55,13 +55,13 @@ class DeliveryAssembler:
         lines = batch.select(*self.columns)
         prior = self._pending(batch_id - 1, lines.schema)
         buffer = prior.unionByName(lines)
-        newest = buffer.agg(F.max("received_at")).first()[0]
+        oldest, newest = buffer.agg(F.min("received_at"), F.max("received_at")).first()
         if newest is None:
             self._store_pending(buffer, batch_id)
             return
         complete = buffer.where(F.col("received_at") < F.lit(newest))
         held = buffer.where(F.col("received_at") == F.lit(newest))
-        if not complete.isEmpty():
+        if oldest < newest:
             self.on_complete(complete)
         self._store_pending(held, batch_id)
 

@@ -40,7 +40,8 @@ def _apply_daily(h: FeedHistory, wh: Warehouse, lines: DataFrame, spec, members:
 
     Returns the per-delivery outcomes of this set of deliveries.
     """
-    marked = fx.mark_loadable(lines, "file_date", key, members, measures).persist()
+    marked = fx.without_text(fx.mark_loadable(lines, "file_date", key, members, measures),
+                             "file_date", key, measures).persist()
     outcomes = fx.daily_outcomes(marked, "file_date", key).cache()
     chosen = fx.last_accepted(outcomes, "file_date")
     days = [r[0] for r in chosen.select("file_date").collect()]
@@ -147,7 +148,8 @@ def site_alert_stream_run(spark: SparkSession, stream: DataFrame, source_dir: st
     members = h.client_first_seen
 
     def consume(lines: DataFrame) -> None:
-        marked = fx.mark_loadable(lines, "file_date", "client_id", members, fx.SITE_MEASURES).persist()
+        marked = fx.without_text(fx.mark_loadable(lines, "file_date", "client_id", members, fx.SITE_MEASURES),
+                                 "file_date", "client_id", fx.SITE_MEASURES).persist()
         outcomes = fx.daily_outcomes(marked, "file_date", "client_id").persist()
         accepted = outcomes.where("accepted").select("file_date", "received_at")
         applied = (marked.where("loadable")
