@@ -19,7 +19,8 @@ def delivered_lines(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFra
 
     Files lie in ``<folder>/<feed>/<date column>=<date>/received_at=<time>/``. A delivery may be
     several files, each with the header. Only a line feed ends a line. All files are one scan,
-    stored once, so that the first line of a file is told by its place.
+    stored once, so that the first line of a file is told by its place. A header naming a column that
+    the feed does not have is an error.
     """
     columns = f"value string, {spec.date_col} date, received_at string"
     lines = stored(spark.read.schema(columns).option("lineSep", "\n").text(f"{folder.rstrip('/')}/{spec.table}").select(
@@ -27,21 +28,19 @@ def delivered_lines(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFra
         (F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))) + 1).alias("fields"),
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place")))
-    headers = lines.where("start = 0").groupBy("file").agg(
-        F.min_by("line", "place").alias("header"), F.min("place").alias("first_place"))
+    first = lines.where("start = 0").groupBy("file").agg(F.min("place").alias("first_place"))
+    headers = stored(lines.join(F.broadcast(first.select("first_place")), F.col("place") == F.col("first_place"))
+                     .select("file", "first_place", F.col("line").alias("header")))
+    unknown = headers.select(F.explode(F.split("header", ",")).alias("name")).where(
+        ~F.col("name").isin(list(spec.text_cols))).first()
+    if unknown:
+        raise ValueError(f"{spec.table}: unexpected column {unknown[0]}")
     return lines.join(F.broadcast(headers), "file").where("place > first_place").select(  # one row per file
         spec.date_col, "received_at", "line", "fields", F.split("header", ",").alias("header"))
 
 
 def fitting_rows(lines: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Lines with as many fields as their header, as text columns matched by name; empty fields are null.
-
-    A header naming a column that the feed does not have is an error.
-    """
-    unknown = lines.select(F.explode(F.array_distinct("header")).alias("name")).where(
-        ~F.col("name").isin(list(spec.text_cols))).first()
-    if unknown:
-        raise ValueError(f"{spec.table}: unexpected column {unknown[0]}")
+    """Lines with as many fields as their header, as text columns matched by name; empty fields are null."""
     values = F.split("line", ",")
     return lines.where(F.col("fields") == F.size("header")).select(spec.date_col, "received_at", *[
         F.nullif(F.get(values, F.array_position("header", F.lit(c)).cast("int") - 1), F.lit("")).alias(c)
