@@ -21,6 +21,13 @@ def test_deliveries_are_validated_once(spark):
         assert [r["rule"] for r in outcomes.collect()] == ["ok"]
 
 
+def test_campaigns_are_looked_up_without_their_values(spark):
+    h = FeedHistory(spark, feeds.write_feeds(spark, feeds.run1_tables()))
+    found = sorted(map(tuple, h.campaign_first_seen.collect()))
+    assert found and "campaign_state" not in vars(h)
+    assert found == sorted(map(tuple, h.campaign_state.select("id", "first_seen").collect()))
+
+
 def test_unchanged_snapshots_add_no_date_range(spark):
     rows = feeds.RUN1_CLIENTS
     renamed = [("C1", "Omega", *rows[0][2:]), *rows[1:]]
