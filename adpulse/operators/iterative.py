@@ -44,6 +44,8 @@ def kmeans_fixed_point(points: DataFrame, dims: list[str], k: int, tol: float =
     points. A point joins the lowest-numbered centroid within ``tol`` of its
     nearest distance. An emptied segment is reseeded with the point farthest
     from its own centroid. Only ``k`` centroids ever reach the driver.
+    Passes end when the centroids repeat to 12 decimals: the last digits of a mean
+    depend on the order in which tasks finish, and need never repeat.
     """
     pts = _cut(points.select("id", *dims))
     vec = [F.col(c) for c in dims]
@@ -59,9 +61,9 @@ def kmeans_fixed_point(points: DataFrame, dims: list[str], k: int, tol: float =
             break
         centroids.append([float(far[c]) for c in dims])
     seen: set[tuple] = set()
-    while (state := tuple(map(tuple, centroids))) not in seen:
+    while (state := _rounded(centroids)) not in seen:
         seen.add(state)
-        assigned = pts.withColumn("segment", _nearest(vec, centroids, tol))
+        assigned = _assigned(pts, vec, centroids, tol)
         means = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in dims]).collect()
         new = [list(c) for c in centroids]
         present = set()
@@ -75,7 +77,11 @@ def kmeans_fixed_point(points: DataFrame, dims: list[str], k: int, tol: float =
             for j, row in zip(empty, far):
                 new[j] = [float(row[c]) for c in dims]
         centroids = new
-    return pts.select("id", _nearest(vec, centroids, tol).alias("segment")), centroids
+    return _assigned(pts, vec, centroids, tol).select("id", "segment"), centroids
+
+
+def _rounded(centroids: list[list[float]]) -> tuple:
+    return tuple(tuple(round(x, 12) for x in centroid) for centroid in centroids)
 
 
 def _dist(vec, centroid) -> F.Column:
@@ -91,12 +97,15 @@ def _min_dist(vec, centroids) -> F.Column:
         else _dist(vec, centroids[0])
 
 
-def _nearest(vec, centroids, tol) -> F.Column:
-    best = _min_dist(vec, centroids)
+def _assigned(pts: DataFrame, vec, centroids, tol) -> DataFrame:
+    """The points with their ``segment``; each distance is a column, so that it is computed once."""
+    names = [f"_d{j}" for j in range(len(centroids))]
+    measured = pts.select("*", *[_dist(vec, c).alias(name) for name, c in zip(names, centroids)])
+    best = F.least(*names) if len(names) > 1 else F.col(names[0])
     out = F.lit(len(centroids) - 1)
     for j in reversed(range(len(centroids))):
-        out = F.when(_dist(vec, centroids[j]) <= best + F.lit(tol), F.lit(j)).otherwise(out)
-    return out.cast("int")
+        out = F.when(F.col(names[j]) <= F.col("_best") + F.lit(tol), F.lit(j)).otherwise(out)
+    return measured.withColumn("_best", best).select(*pts.columns, out.cast("int").alias("segment"))
 
 
 def iterative_trim(values: DataFrame, group_cols: list[str], value_col: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.operators.iterative import connected_components, kmeans_fixed_point
 from adpulse.plans import marts
 from adpulse.plans.history import FeedHistory
+from adpulse.session import stored
 
 #: Number of spend-mix segments.
 SEGMENTS = 5
@@ -27,11 +28,14 @@ def linked_client_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def spend_mix_vectors(h: FeedHistory) -> tuple[DataFrame, list[str]]:
-    """Each client's share of cost per platform, one column per platform (null platform last)."""
+    """Each client's share of cost per platform, one column per platform (null platform last).
+
+    Costs per client and platform are stored, so that the facts are read once for platforms, totals and shares.
+    """
     totals = marts.monthly_campaign_totals(h.ad_facts)
     cmp = h.campaign_dimension.select(F.col("id").alias("campaign_id"), "client_id", "platform")
-    per = (totals.join(cmp, "campaign_id", "inner").where(F.col("client_id").isNotNull())
-           .groupBy("client_id", "platform").agg(F.sum("cost").alias("cost")))
+    per = stored(totals.join(cmp, "campaign_id", "inner").where(F.col("client_id").isNotNull())
+                 .groupBy("client_id", "platform").agg(F.sum("cost").alias("cost")))
     platforms = [r[0] for r in per.select("platform").distinct().collect()]
     ordered = sorted(p for p in platforms if p is not None) + (
         [None] if None in platforms else [])

@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from adpulse.operators.iterative import iterative_trim
+from adpulse.operators.iterative import _rounded, iterative_trim
 from adpulse.operators.maintenance import Warehouse
 from adpulse.operators.sampling import exact_sample
+from adpulse.plans import clients
 from adpulse.plans.history import FeedHistory
 from adpulse.session import small_tasks
 from tests import feeds
@@ -102,3 +103,14 @@ def test_a_pass_may_drop_a_whole_group(spark):
     rows = iterative_trim(spark.createDataFrame([("a", 0.0), ("a", 2.0), ("b", 1.0)], "g string, x double"), ["g"], "x", 0.5).collect()
     assert sorted((r["g"], r["x"], r["kept"], r["dropped_in"]) for r in rows) == [
         ("a", 0.0, False, 1), ("a", 2.0, False, 1), ("b", 1.0, True, None)]
+
+
+def test_segments_read_the_facts_once(spark):
+    vectors, names = clients.spend_mix_vectors(FeedHistory(spark, feeds.write_feeds(spark, feeds.run1_tables())))
+    assert names and not vectors.isEmpty()
+    assert len({file.rsplit("/", 1)[0] for file in vectors.inputFiles()}) == 1
+
+
+def test_centroids_repeat_whatever_the_order_of_their_sums():
+    assert _rounded([[0.1 + 0.2 + 0.3, 1.0]]) == _rounded([[0.1 + (0.2 + 0.3), 1.0]])
+    assert _rounded([[0.6]]) != _rounded([[0.6 + 1e-10]])
