@@ -17,6 +17,7 @@ from adpulse.operators.maintenance import Warehouse
 from adpulse.operators.ratios import ratio_means
 from adpulse.plans import marts
 from adpulse.plans.history import FeedHistory
+from adpulse.session import stored
 
 
 def _campaign_attrs(h: FeedHistory, *cols: str) -> DataFrame:
@@ -292,11 +293,12 @@ def client_monthly_report(spark: SparkSession, source_dir: str,
 
     Facts are first reduced to client, day and platform, so both sides of the
     join on client and day hold one row per pair even for the busiest client.
+    The reduced facts are stored, since days and platforms are both summed from them.
     """
     h = FeedHistory(spark, source_dir, warehouse)
-    ads = h.ad_facts.join(_campaign_attrs(h, "client_id", "platform"), "campaign_id").groupBy(
+    ads = stored(h.ad_facts.join(_campaign_attrs(h, "client_id", "platform"), "campaign_id").groupBy(
         "client_id", F.col("report_date").alias("day"), "platform").agg(
-        F.sum("cost").alias("cost"), F.sum("conversions").alias("conversions"))
+        F.sum("cost").alias("cost"), F.sum("conversions").alias("conversions")))
     sites = h.site_facts.select("client_id", F.col("check_date").alias("day"), "uptime_pct",
                                 (F.col("server_errors") > 0).alias("problem"))
     month = F.trunc("day", "month").alias("report_month")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adpulse.operators.iterative import _rounded, iterative_trim
 from adpulse.operators.maintenance import Warehouse
 from adpulse.operators.sampling import exact_sample
-from adpulse.plans import clients
+from adpulse.plans import analytics, clients
 from adpulse.plans.history import FeedHistory
 from adpulse.session import small_tasks
 from tests import feeds
@@ -114,3 +114,9 @@ def test_segments_read_the_facts_once(spark):
 def test_centroids_repeat_whatever_the_order_of_their_sums():
     assert _rounded([[0.1 + 0.2 + 0.3, 1.0]]) == _rounded([[0.1 + (0.2 + 0.3), 1.0]])
     assert _rounded([[0.6]]) != _rounded([[0.6 + 1e-10]])
+
+
+def test_client_report_reads_stored_client_days_instead_of_lines(spark):
+    report = analytics.client_monthly_report(spark, feeds.write_feeds(spark, feeds.run1_tables()))
+    assert not report.isEmpty()
+    assert not [file for file in report.inputFiles() if "t_cost" in spark.read.parquet(file).columns]
