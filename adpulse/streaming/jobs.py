@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.keys import fact_key_id
 from adpulse.operators import facts as fx
 from adpulse.operators import snapshots as snap
 from adpulse.operators.maintenance import Warehouse, dynamic_overwrite
@@ -46,8 +45,7 @@ def _apply_daily(h: FeedHistory, wh: Warehouse, lines: DataFrame, spec, members:
     chosen = fx.last_accepted(outcomes, "file_date")
     days = [r[0] for r in chosen.select("file_date").collect()]
     if days:
-        rows = (fx.fact_rows(marked, chosen, "file_date", key, measures, fact_date)
-                .withColumn("id", fact_key_id(fact_date, key)))
+        rows = fx.fact_rows(marked, chosen, "file_date", key, measures, fact_date)
         wh.replace_partitions(fact_table, rows, days)
     rejected = outcomes.where(~F.col("accepted")).select(
         F.lit(spec.table).alias("feed"), F.col("file_date").alias("feed_date"),
@@ -180,8 +178,7 @@ def site_alert_stream_run(spark: SparkSession, stream: DataFrame, source_dir: st
         chosen = fx.last_accepted(outcomes, "file_date")
         days = [r[0] for r in chosen.collect()]
         if days:
-            rows = (fx.fact_rows(marked, chosen, "file_date", "client_id", fx.SITE_MEASURES,
-                                 "check_date").withColumn("id", fact_key_id("check_date", "client_id")))
+            rows = fx.fact_rows(marked, chosen, "file_date", "client_id", fx.SITE_MEASURES, "check_date")
             wh.replace_partitions("fact_site_health", rows, days)
             final = per_delivery.join(F.broadcast(chosen), ["file_date", "received_at"],
                                       "left_semi").select(

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from adpulse.functions.keys import fact_key_id
 from adpulse.operators.iterative import _rounded, iterative_trim
 from adpulse.operators.maintenance import Warehouse
 from adpulse.operators.sampling import exact_sample
@@ -120,3 +121,13 @@ def test_client_report_reads_stored_client_days_instead_of_lines(spark):
     report = analytics.client_monthly_report(spark, feeds.write_feeds(spark, feeds.run1_tables()))
     assert not report.isEmpty()
     assert not [file for file in report.inputFiles() if "t_cost" in spark.read.parquet(file).columns]
+
+
+def test_fact_ids_are_made_as_days_are_stored(spark):
+    wh = Warehouse.create(spark, "ids")
+    rows = spark.createDataFrame([(dt.date(2026, 1, 8), "CMP_1"), (dt.date(2026, 1, 9), "other")],
+                                 "report_date date, campaign_id string")
+    for _ in range(2):  # new days, then days that hold rows
+        wh.replace_partitions("fact_advertising", rows, [dt.date(2026, 1, 8), dt.date(2026, 1, 9)])
+        found = wh.read("fact_advertising").select("id", fact_key_id("report_date", "campaign_id")).collect()
+        assert len(found) == 2 and all(stored == made for stored, made in found)
